@@ -1,0 +1,97 @@
+"""First-come stock allocation for a batch of orders.
+
+Orders are considered in `seq` order; an order is accepted only if every line
+fits the stock left by earlier accepted orders, and then it consumes that stock
+(all or nothing). A running sum gets this wrong: with stock 5 and requests for
+4, 3 and 1 the answer is accept, reject, accept.
+
+The sequential walk is only needed where stock is contended:
+
+1. An item whose total demand over the whole batch fits its stock can never
+   refuse a line, so orders touching only such items are accepted outright.
+2. The remaining orders interact only through contended items. Orders that
+   share a contended item (directly or through a chain) form a component,
+   found by min-label propagation in a few rounds of joins.
+3. Each component is walked in seq order by a pandas function. Components are
+   independent, so they spread over tasks; only one component's contended
+   lines must fit in a task.
+"""
+
+from __future__ import annotations
+
+import pandas as pd
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from souk.session import checkpoint_dir
+
+MAX_LABEL_ROUNDS = 64
+
+
+def _components(edges: DataFrame) -> DataFrame:
+    """Connected components of the bipartite (order_key, item_id) graph.
+    Returns (order_key, component) with component = smallest order label reached."""
+    checkpoint_dir(edges.sparkSession)
+    edges = edges.select("order_key", "item_id").distinct().persist()
+    labels = edges.select("order_key").distinct().withColumn("component", F.xxhash64("order_key"))
+    for _ in range(MAX_LABEL_ROUNDS):
+        item_min = edges.join(labels, "order_key").groupBy("item_id").agg(F.min("component").alias("c"))
+        new = edges.join(item_min, "item_id").groupBy("order_key").agg(F.min("c").alias("component"))
+        new = new.checkpoint(eager=True)
+        changed = (
+            new.join(labels.withColumnRenamed("component", "old"), "order_key")
+            .filter(F.col("component") != F.col("old"))
+            .limit(1)
+            .count()
+        )
+        labels = new
+        if changed == 0:
+            break
+    edges.unpersist()
+    return labels
+
+
+def _walk(pdf: pd.DataFrame) -> pd.DataFrame:
+    """Walk one component's orders in seq order against the remaining stock."""
+    remaining: dict[str, float] = {}
+    accepted = []
+    pdf = pdf.sort_values(["seq", "order_key"], kind="mergesort")
+    for key, lines in pdf.groupby(["seq", "order_key"], sort=False):
+        fits = True
+        for item, qty, stock in zip(lines["item_id"], lines["quantity"], lines["stock"]):
+            left = remaining.get(item, stock)
+            if qty > left:
+                fits = False
+                break
+        if fits:
+            for item, qty, stock in zip(lines["item_id"], lines["quantity"], lines["stock"]):
+                remaining[item] = remaining.get(item, stock) - qty
+        accepted.append((key[1], fits))
+    return pd.DataFrame(accepted, columns=["order_key", "accepted"])
+
+
+def allocate(lines: DataFrame, stock: DataFrame) -> DataFrame:
+    """lines: (order_key, seq, item_id, quantity); stock: (item_id, stock).
+
+    Returns (order_key, accepted) for every order key in `lines`.
+    Items missing from `stock` have none.
+    """
+    lines = lines.select("order_key", "seq", "item_id", F.col("quantity").cast("double").alias("quantity"))
+    with_stock = lines.join(stock.select("item_id", F.col("stock").cast("double").alias("stock")), "item_id", "left") \
+        .withColumn("stock", F.coalesce(F.col("stock"), F.lit(0.0)))
+    demand = with_stock.groupBy("item_id").agg(F.sum("quantity").alias("demand"), F.first("stock").alias("stock"))
+    contended_items = demand.filter(F.col("demand") > F.col("stock")).select("item_id")
+    contended_lines = with_stock.join(contended_items, "item_id", "left_semi").persist()
+    contended_orders = contended_lines.select("order_key").distinct()
+
+    orders = lines.select("order_key").distinct()
+    outright = orders.join(contended_orders, "order_key", "left_anti").withColumn("accepted", F.lit(True))
+
+    comps = _components(contended_lines)
+    walked = (
+        contended_lines.join(comps, "order_key")
+        .select("component", "order_key", "seq", "item_id", "quantity", "stock")
+        .groupBy("component")
+        .applyInPandas(_walk, schema="order_key string, accepted boolean")
+    )
+    return outright.unionByName(walked)

@@ -4,18 +4,42 @@ from __future__ import annotations
 
 import os
 import tempfile
+import zipfile
+from pathlib import Path
 
 from pyspark.sql import SparkSession
 
 
+_SHIPPED: set[str] = set()
+
+
 def prepare(spark: SparkSession) -> SparkSession:
-    """Reports and replays are defined in UTC; AQE re-plans joins and splits skewed partitions."""
+    """Reports and replays are defined in UTC; AQE re-plans joins and splits skewed partitions.
+    The package itself is shipped to the executors for the steps that run Python there."""
     spark.conf.set("spark.sql.session.timeZone", "UTC")
     spark.conf.set("spark.sql.adaptive.enabled", "true")
     spark.conf.set("spark.sql.adaptive.skewJoin.enabled", "true")
+    ship_code(spark)
     return spark
 
 
+def ship_code(spark: SparkSession) -> None:
+    """Zip this package into the shared folder and add it to the executors' Python path."""
+    sc = spark.sparkContext
+    if sc.applicationId in _SHIPPED:
+        return
+    pkg = Path(__file__).resolve().parent
+    target = os.path.join(checkpoint_dir(spark), f"souk-code-{sc.applicationId}")
+    os.makedirs(target, exist_ok=True)
+    archive = os.path.join(target, "souk.zip")
+    with zipfile.ZipFile(archive, "w") as zf:
+        for path in pkg.rglob("*"):
+            if path.is_file() and "__pycache__" not in path.parts:
+                zf.write(path, os.path.join("souk", path.relative_to(pkg)))
+    sc.addPyFile(archive)
+    _SHIPPED.add(sc.applicationId)
+
+
 def checkpoint_dir(spark: SparkSession) -> str:
     """The shared folder the cluster names for checkpoints and intermediate tables.
 
