@@ -6,7 +6,7 @@ WITH q AS (
   ) WHERE rn = 1
 ), p AS (
   SELECT request_id, user_id, ts,
-    CASE WHEN json_valid(body) AND json_type(body) = 'OBJECT' AND json_type(body, '$.code') = 'VARCHAR'
+    CASE WHEN COALESCE(json_type(CASE WHEN json_valid(body) THEN body END) = 'OBJECT', FALSE) AND json_type(body, '$.code') = 'VARCHAR'
          THEN json_extract_string(body, '$.code') END AS code
   FROM q
 ), j AS (

@@ -5,7 +5,7 @@ WITH q AS (
     FROM api_requests WHERE route = '/orders' AND method = 'POST'
   ) WHERE rn = 1
 ), b AS (
-  SELECT request_id, body, json_valid(body) AND json_type(body) = 'OBJECT' AS ok FROM q
+  SELECT request_id, CASE WHEN json_valid(body) THEN body END AS body, COALESCE(json_type(CASE WHEN json_valid(body) THEN body END) = 'OBJECT', FALSE) AS ok FROM q
 ), c AS (
   SELECT request_id, body, ok,
     ok AND (

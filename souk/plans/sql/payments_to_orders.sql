@@ -2,7 +2,7 @@
 WITH w AS (
   SELECT DISTINCT ON (seq) seq, ts, body FROM api_requests WHERE route = '/webhook'
 ), p AS (
-  SELECT seq, ts, body, json_valid(body) AND json_type(body) = 'OBJECT' AS ok FROM w
+  SELECT seq, ts, body, COALESCE(json_type(CASE WHEN json_valid(body) THEN body END) = 'OBJECT', FALSE) AS ok FROM w
 ), e AS (
   SELECT seq, ts, body, ok,
     CASE WHEN ok AND json_type(body, '$.id') = 'VARCHAR' THEN json_extract_string(body, '$.id') END AS event_id,

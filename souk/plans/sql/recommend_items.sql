@@ -3,7 +3,7 @@ WITH q AS (
   SELECT request_id, body FROM (
     SELECT *, row_number() OVER (PARTITION BY request_id ORDER BY seq) AS rn
     FROM api_requests WHERE route = '/items/recommendations' AND method = 'POST'
-  ) WHERE rn = 1 AND json_valid(body) AND json_type(body) = 'OBJECT'
+  ) WHERE rn = 1 AND COALESCE(json_type(CASE WHEN json_valid(body) THEN body END) = 'OBJECT', FALSE)
 ), p AS (
   SELECT request_id,
     CASE WHEN json_type(body, '$.categoryName') = 'VARCHAR' THEN json_extract_string(body, '$.categoryName') END AS category_name,

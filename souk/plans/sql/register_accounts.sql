@@ -2,7 +2,7 @@
 WITH q AS (
   SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY request_id ORDER BY seq) AS rn FROM api_requests WHERE route = '/auth/register' AND method = 'POST') WHERE rn = 1
 ), p AS (
-  SELECT request_id, seq, json_valid(body) AND json_type(body) = 'OBJECT' AS ok,
+  SELECT request_id, seq, COALESCE(json_type(CASE WHEN json_valid(body) THEN body END) = 'OBJECT', FALSE) AS ok,
     CASE WHEN json_valid(body) AND json_type(body, '$.email') = 'VARCHAR' THEN json_extract_string(body, '$.email') END AS email,
     CASE WHEN json_valid(body) AND json_type(body, '$.username') = 'VARCHAR' THEN json_extract_string(body, '$.username') END AS user_name
   FROM q
