@@ -1,0 +1,53 @@
+"""Stock allocation against a direct sequential walk."""
+
+from __future__ import annotations
+
+import random
+
+from souk.operators.allocation import allocate
+
+
+def walk(orders, stock):
+    left = dict(stock)
+    out = {}
+    for key, seq, lines in sorted(orders, key=lambda o: (o[1], o[0])):
+        fits = all(q <= left.get(i, 0) for i, q in lines)
+        if fits:
+            for i, q in lines:
+                left[i] = left.get(i, 0) - q
+        out[key] = fits
+    return out
+
+
+def run(spark, orders, stock):
+    lines = [(k, s, i, float(q)) for k, s, ls in orders for i, q in ls]
+    ldf = spark.createDataFrame(lines, "order_key string, seq long, item_id string, quantity double")
+    sdf = spark.createDataFrame(list(stock.items()), "item_id string, stock int")
+    return {r["order_key"]: r["accepted"] for r in allocate(ldf, sdf).collect()}
+
+
+def test_first_come_not_running_sum(spark):
+    # Stock 5, requests for 4, 3 and 1: accept, reject, accept.
+    orders = [("a", 1, [("x", 4)]), ("b", 2, [("x", 3)]), ("c", 3, [("x", 1)])]
+    assert run(spark, orders, {"x": 5}) == {"a": True, "b": False, "c": True}
+
+
+def test_all_or_nothing_and_unknown_items(spark):
+    orders = [
+        ("a", 1, [("x", 2), ("y", 5)]),   # y short: refused, x not consumed
+        ("b", 2, [("x", 2)]),
+        ("c", 3, [("z", 1)]),             # z has no stock row
+        ("d", 4, [("x", 0)]),
+    ]
+    assert run(spark, orders, {"x": 2, "y": 4}) == {"a": False, "b": True, "c": False, "d": True}
+
+
+def test_random_batches_match_walk(spark):
+    rnd = random.Random(7)
+    items = [f"i{n}" for n in range(6)]
+    stock = {i: rnd.randint(0, 6) for i in items}
+    orders = []
+    for k in range(60):
+        chosen = rnd.sample(items, rnd.randint(1, 3))
+        orders.append((f"o{k}", rnd.randint(0, 40), [(i, rnd.randint(1, 3)) for i in chosen]))
+    assert run(spark, orders, stock) == walk(orders, stock)
