@@ -27,5 +27,7 @@ def test_report_export_round_trip(spark, tmp_path):
     back = streams.export_reports_json(spark, root, str(tmp_path))
     assert back.count() > 0
     assert "revenue_by_month" in back.columns
-    text = "".join(p.read_text() for p in (tmp_path / "pro").glob("*.json"))
-    assert '"conversion_rate":null' in text or '"top_category":null' in text
+    import json
+
+    lines = [json.loads(x) for p in (tmp_path / "pro").glob("*.json") for x in p.read_text().splitlines()]
+    assert lines and all(set(x) == set(back.columns) for x in lines)
