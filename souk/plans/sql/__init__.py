@@ -1,4 +1,4 @@
-"""Reference SQL for queries whose result can be stated exactly.
+"""Plain SQL statements of the queries whose result can be stated exactly.
 
 Each file computes one query over views named after the marketplace tables,
 in plain SQL (DuckDB dialect). Tests run it beside the Spark job and compare.

@@ -1,4 +1,4 @@
-"""Every query with reference SQL must return the same rows as the SQL, on the
+"""Every query with a SQL statement must return the same rows as the SQL, on the
 regular tables and on the small tables with nulls and repeated keys."""
 
 from __future__ import annotations
@@ -9,7 +9,7 @@ import pkgutil
 import pytest
 
 import souk.plans
-from souk.plans import sql as reference_sql
+from souk.plans import sql as sql_statements
 from support import data_root, diff, duck, rows_of_duck, rows_of_spark
 
 
@@ -26,17 +26,17 @@ def _jobs() -> dict:
 
 
 JOBS = _jobs()
-NAMES = sorted(n for n in reference_sql.available() if n in JOBS)
+NAMES = sorted(n for n in sql_statements.available() if n in JOBS)
 
 
 def test_every_sql_has_a_job():
-    assert set(reference_sql.available()) <= set(JOBS)
+    assert set(sql_statements.available()) <= set(JOBS)
 
 
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
 @pytest.mark.parametrize("name", NAMES)
-def test_matches_reference_sql(spark, name, folder):
+def test_matches_sql_statements(spark, name, folder):
     root = data_root(folder)
     got = rows_of_spark(JOBS[name](spark, root))
-    want = rows_of_duck(duck(root), reference_sql.load(name))
+    want = rows_of_duck(duck(root), sql_statements.load(name))
     assert got == want, diff(got, want)
