@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from souk.functions.numeric import round_half_away, round_half_up
 from souk.functions.tiers import effective_tier, tier_rank
 from souk.functions.timeutil import add_months, days_before, month_start, parse_instant, quarter_start, ts
-from souk.operators.ranking import number_within, top_per_group
+from souk.operators.ranking import number_within, rank_within, top_per_group
 
 SECONDS_PER_30_DAYS = 2_592_000
 
@@ -312,8 +312,11 @@ def category_revenue_rank(sales_any_seller: DataFrame, as_of) -> DataFrame:
         .groupBy("category_id", F.col("item_seller_id").alias("seller_id"))
         .agg(F.sum("revenue").alias("revenue"))
     )
-    w = Window.partitionBy("category_id").orderBy("revenue")
-    return per.withColumn("pct_rank", F.percent_rank().over(w))
+    # Exact RANK from distributed positions, so a category holding many sellers
+    # is not sorted in a single task.
+    ranked = rank_within(per, ["category_id"], "revenue", ["seller_id"])
+    pct = F.when(F.col("group_size") > 1, (F.col("rank") - 1) / (F.col("group_size") - 1)).otherwise(F.lit(0.0))
+    return ranked.withColumn("pct_rank", pct.cast("double")).drop("rank", "group_size")
 
 
 def position_label(pct) -> F.Column:

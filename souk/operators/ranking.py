@@ -1,13 +1,25 @@
-"""Ordering helpers: positions within groups and the top row of each group."""
+"""Ordering helpers: positions within groups and the top row of each group.
+
+`positions` numbers rows exactly without putting a whole group in one task:
+the rows are range-partitioned on (group keys, order), so a hot group spreads
+over several partitions; each row's index inside its sorted partition comes
+from monotonically_increasing_id; and a small table of per-partition counts
+gives each group's offset in every partition it spans. A window partitioned
+by the group would instead sort and hold the hottest group in a single task.
+"""
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+_LOCAL_BITS = 33
+
 
 def number_within(df: DataFrame, keys: list[str], order: list[Column], name: str = "position") -> DataFrame:
-    """Add a 1-based position per group in the given order (ties must be broken by `order`)."""
+    """Add a 1-based position per group; for groups known to be small (a window per group)."""
     w = Window.partitionBy(*keys).orderBy(*order)
     return df.withColumn(name, F.row_number().over(w))
 
@@ -18,3 +30,48 @@ def top_per_group(df: DataFrame, keys: list[str], order: list[Column], k: int =
     w = Window.partitionBy(*keys).orderBy(*order)
     out = df.withColumn(name, F.row_number().over(w)).filter(F.col(name) <= k)
     return out if name != "_rank" else out.drop(name)
+
+
+def positions(df: DataFrame, keys: list[str], order: list[Column], name: str = "position",
+              partitions: int | None = None) -> DataFrame:
+    """Exact 1-based positions within each group (all rows when keys is empty).
+
+    `order` must break all ties within a group; the result does not depend on
+    how the input is partitioned.
+    """
+    spark = df.sparkSession
+    n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    sort_cols = [F.col(k).asc_nulls_first() for k in keys] + list(order)
+    ranged = (
+        df.repartitionByRange(n, *sort_cols)
+        .sortWithinPartitions(*sort_cols)
+        .withColumn("_id", F.monotonically_increasing_id())
+        .withColumn("_pid", F.shiftright("_id", _LOCAL_BITS))
+        .withColumn("_local", F.col("_id").bitwiseAND(F.lit((1 << _LOCAL_BITS) - 1)))
+    )
+    parts = ranged.groupBy("_pid", *keys).agg(
+        F.count(F.lit(1)).alias("_n"), F.min("_local").alias("_first")
+    )
+    # One row per (group, partition it spans): the running count of earlier partitions.
+    before = Window.partitionBy(*keys).orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = parts.withColumn("_offset", F.coalesce(F.sum("_n").over(before), F.lit(0))).select(
+        *[F.col(k).alias(f"_k_{k}") for k in keys], F.col("_pid").alias("_p"), "_offset", "_first"
+    )
+    cond = reduce(
+        lambda a, b: a & b,
+        [ranged["_pid"] == offsets["_p"]] + [ranged[k].eqNullSafe(offsets[f"_k_{k}"]) for k in keys],
+    )
+    joined = ranged.join(offsets, cond)
+    pos = (F.col("_offset") + F.col("_local") - F.col("_first") + 1).cast("long")
+    return joined.withColumn(name, pos).drop(
+        "_id", "_pid", "_local", "_p", "_offset", "_first", *[f"_k_{k}" for k in keys]
+    )
+
+
+def rank_within(df: DataFrame, keys: list[str], value: str, tiebreak: list[str], name: str = "rank") -> DataFrame:
+    """Rank by ascending `value` per group (non-null keys), ties sharing the lowest
+    rank (SQL RANK), from exact positions; also adds the group size as `group_size`."""
+    pos = positions(df, keys, [F.col(value).asc()] + [F.col(t).asc_nulls_first() for t in tiebreak], "_pos")
+    firsts = pos.groupBy(*keys, value).agg(F.min("_pos").alias(name))
+    sizes = pos.groupBy(*keys).agg(F.count(F.lit(1)).alias("group_size"))
+    return pos.join(firsts, [*keys, value]).join(sizes, keys).drop("_pos")
