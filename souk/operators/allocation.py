@@ -30,20 +30,30 @@ MAX_LABEL_ROUNDS = 64
 
 def _components(edges: DataFrame) -> DataFrame:
     """Connected components of the bipartite (order_key, item_id) graph.
-    Returns (order_key, component) with component = smallest order label reached."""
-    checkpoint_dir(edges.sparkSession)
+
+    Returns (order_key, component). Orders start labelled by the smallest hash
+    of their items, so orders sharing an item meet in the first round; each
+    further round spreads the smallest label across shared items until no
+    label changes. One Spark job per round; lineage is cut every few rounds.
+    """
+    spark = edges.sparkSession
+    checkpoint_dir(spark)
     edges = edges.select("order_key", "item_id").distinct().persist()
-    labels = edges.select("order_key").distinct().withColumn("component", F.xxhash64("order_key"))
-    for _ in range(MAX_LABEL_ROUNDS):
+    labels = (
+        edges.groupBy("order_key").agg(F.min(F.xxhash64("item_id")).alias("component")).persist()
+    )
+    for round_no in range(1, MAX_LABEL_ROUNDS + 1):
         item_min = edges.join(labels, "order_key").groupBy("item_id").agg(F.min("component").alias("c"))
         new = edges.join(item_min, "item_id").groupBy("order_key").agg(F.min("c").alias("component"))
-        new = new.checkpoint(eager=True)
+        new = new.checkpoint(eager=False) if round_no % 4 == 0 else new
+        new = new.persist()
         changed = (
             new.join(labels.withColumnRenamed("component", "old"), "order_key")
             .filter(F.col("component") != F.col("old"))
             .limit(1)
             .count()
         )
+        labels.unpersist()
         labels = new
         if changed == 0:
             break
@@ -70,13 +80,16 @@ def _walk(pdf: pd.DataFrame) -> pd.DataFrame:
     return pd.DataFrame(accepted, columns=["order_key", "accepted"])
 
 
-def allocate(lines: DataFrame, stock: DataFrame) -> DataFrame:
-    """lines: (order_key, seq, item_id, quantity); stock: (item_id, stock).
+def allocate(lines: DataFrame, stock: DataFrame, group: str | None = None) -> DataFrame:
+    """lines: (order_key, seq, item_id, quantity[, group]); stock: (item_id, stock).
 
-    Returns (order_key, accepted) for every order key in `lines`.
-    Items missing from `stock` have none.
+    Returns (order_key, accepted) for every order key in `lines`. Items missing
+    from `stock` have none. When every item belongs to one value of `group`
+    (for example the seller, for orders checked to hold only the seller's own
+    items), that column groups the walk and no component search is needed.
     """
-    lines = lines.select("order_key", "seq", "item_id", F.col("quantity").cast("double").alias("quantity"))
+    keep = ["order_key", "seq", "item_id", F.col("quantity").cast("double").alias("quantity")]
+    lines = lines.select(*keep, *([group] if group else []))
     with_stock = lines.join(stock.select("item_id", F.col("stock").cast("double").alias("stock")), "item_id", "left") \
         .withColumn("stock", F.coalesce(F.col("stock"), F.lit(0.0)))
     demand = with_stock.groupBy("item_id").agg(F.sum("quantity").alias("demand"), F.first("stock").alias("stock"))
@@ -87,7 +100,12 @@ def allocate(lines: DataFrame, stock: DataFrame) -> DataFrame:
     orders = lines.select("order_key").distinct()
     outright = orders.join(contended_orders, "order_key", "left_anti").withColumn("accepted", F.lit(True))
 
-    comps = _components(contended_lines)
+    if contended_lines.isEmpty():
+        return outright
+    if group is not None:
+        comps = contended_lines.select("order_key", F.xxhash64(group).alias("component")).distinct()
+    else:
+        comps = _components(contended_lines)
     walked = (
         contended_lines.join(comps, "order_key")
         .select("component", "order_key", "seq", "item_id", "quantity", "stock")
