@@ -53,3 +53,9 @@ def day(dt: datetime | date) -> Column:
 
 def days_before(dt: datetime, n: int) -> datetime:
     return dt - timedelta(days=n)
+
+
+def within(c: Column, lo: Column, hi: Column) -> Column:
+    """lo <= c <= hi as two comparisons (both bounds inclusive); with literal
+    bounds both reach the Parquet scan as pushed filters."""
+    return (c >= lo) & (c <= hi)

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from souk.functions.numeric import round_half_away, round_half_up
 from souk.functions.tiers import effective_tier, tier_rank
-from souk.functions.timeutil import add_months, days_before, month_start, parse_instant, quarter_start, ts
+from souk.functions.timeutil import within, add_months, days_before, month_start, parse_instant, quarter_start, ts
 from souk.operators.ranking import number_within, rank_within, top_per_group
 
 SECONDS_PER_30_DAYS = 2_592_000
@@ -120,7 +120,7 @@ def active_listings(listings: DataFrame) -> DataFrame:
 
 def _window_90(facts: DataFrame, as_of) -> DataFrame:
     t = parse_instant(as_of)
-    return facts.filter(F.col("created_at").between(ts(days_before(t, 90)), ts(t)))
+    return facts.filter(within(F.col("created_at"), ts(days_before(t, 90)), ts(t)))
 
 
 def view_counts(item_views: DataFrame, listings: DataFrame, as_of) -> DataFrame:
@@ -128,7 +128,7 @@ def view_counts(item_views: DataFrame, listings: DataFrame, as_of) -> DataFrame:
     hot listing is reduced map-side before it meets the listings join."""
     t = parse_instant(as_of)
     per_item = (
-        item_views.filter(F.col("viewed_at").between(ts(days_before(t, 90)), ts(t)))
+        item_views.filter(within(F.col("viewed_at"), ts(days_before(t, 90)), ts(t)))
         .groupBy("item_id")
         .agg(F.count(F.lit(1)).alias("n"))
     )
@@ -185,7 +185,7 @@ def monthly_revenue(sales: DataFrame, as_of) -> DataFrame:
     lo = ts(add_months(t, -6))
     m = F.to_date(F.date_trunc("month", F.col("created_at")))
     monthly = (
-        sales.filter(F.col("created_at").between(lo, ts(t)))
+        sales.filter(within(F.col("created_at"), lo, ts(t)))
         .groupBy("seller_id", m.alias("month_start"))
         .agg(F.sum("revenue").cast("double").alias("revenue"))
         .withColumn("month", F.date_format("month_start", "MMM"))
@@ -238,8 +238,8 @@ def churn_risk(sales: DataFrame, as_of) -> DataFrame:
         sales.filter(F.col("buyer_id").isNotNull())
         .groupBy("seller_id", "buyer_id")
         .agg(
-            F.bool_or(c.between(six, three)).alias("earlier"),
-            F.bool_or(c.between(three, ts(t))).alias("recent"),
+            F.bool_or(within(c, six, three)).alias("earlier"),
+            F.bool_or(within(c, three, ts(t))).alias("recent"),
         )
         .groupBy("seller_id")
         .agg(F.count_if(F.col("earlier") & ~F.coalesce(F.col("recent"), F.lit(False))).alias("n"))
