@@ -80,13 +80,15 @@ def _walk(pdf: pd.DataFrame) -> pd.DataFrame:
     return pd.DataFrame(accepted, columns=["order_key", "accepted"])
 
 
-def allocate(lines: DataFrame, stock: DataFrame, group: str | None = None) -> DataFrame:
+def allocate(lines: DataFrame, stock: DataFrame, group: str | None = None, group_checked: bool = True) -> DataFrame:
     """lines: (order_key, seq, item_id, quantity[, group]); stock: (item_id, stock).
 
     Returns (order_key, accepted) for every order key in `lines`. Items missing
     from `stock` have none. When every item belongs to one value of `group`
     (for example the seller, for orders checked to hold only the seller's own
     items), that column groups the walk and no component search is needed.
+    With group_checked=False the grouping is verified first (one small job) and
+    the component search is used when some contended order spans two groups.
     """
     keep = ["order_key", "seq", "item_id", F.col("quantity").cast("double").alias("quantity")]
     lines = lines.select(*keep, *([group] if group else []))
@@ -102,6 +104,10 @@ def allocate(lines: DataFrame, stock: DataFrame, group: str | None = None) -> Da
 
     if contended_lines.isEmpty():
         return outright
+    if group is not None and not group_checked:
+        spans = contended_lines.groupBy("order_key").agg(F.countDistinct(F.xxhash64(group)).alias("_g"))
+        if not spans.filter(F.col("_g") > 1).isEmpty():
+            group = None
     if group is not None:
         comps = contended_lines.select("order_key", F.xxhash64(group).alias("component")).distinct()
     else:

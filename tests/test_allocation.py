@@ -51,3 +51,22 @@ def test_random_batches_match_walk(spark):
         chosen = rnd.sample(items, rnd.randint(1, 3))
         orders.append((f"o{k}", rnd.randint(0, 40), [(i, rnd.randint(1, 3)) for i in chosen]))
     assert run(spark, orders, stock) == walk(orders, stock)
+
+
+def test_grouped_walk_matches_and_falls_back(spark):
+    rnd = random.Random(5)
+    items = {f"i{n}": f"s{n % 3}" for n in range(9)}
+    stock = {i: rnd.randint(0, 5) for i in items}
+    orders = []
+    for k in range(50):
+        seller = f"s{rnd.randint(0, 2)}"
+        own = [i for i, s in items.items() if s == seller]
+        chosen = rnd.sample(own, rnd.randint(1, 2))
+        if k == 7:
+            chosen = ["i0", "i1"]  # spans two sellers: the grouping must be rejected
+        orders.append((f"o{k}", rnd.randint(0, 30), [(i, rnd.randint(1, 3)) for i in chosen]))
+    lines = [(k, s, i, float(q), items[i]) for k, s, ls in orders for i, q in ls]
+    ldf = spark.createDataFrame(lines, "order_key string, seq long, item_id string, quantity double, owner string")
+    sdf = spark.createDataFrame(list(stock.items()), "item_id string, stock int")
+    got = {r["order_key"]: r["accepted"] for r in allocate(ldf, sdf, group="owner", group_checked=False).collect()}
+    assert got == walk(orders, stock)
