@@ -69,8 +69,9 @@ def row_key(table: str, df: DataFrame) -> Column:
 
 
 def _finding(df: DataFrame, table: str, rule: str, column: str) -> DataFrame:
+    """Findings from rows that carry their `_row_key` (fixed before any join reorders columns)."""
     return df.select(
-        F.lit(table).alias("table_name"), row_key(table, df).alias("row_key"),
+        F.lit(table).alias("table_name"), F.col("_row_key").alias("row_key"),
         F.lit(rule).alias("rule"), F.lit(column).alias("column_name"),
     )
 
@@ -103,6 +104,7 @@ def _row_rules(tables: dict[str, DataFrame]) -> dict[str, list[tuple[str, str, C
 
 
 def constraint_violations(tables: dict[str, DataFrame]) -> DataFrame:
+    tables = {t: df.withColumn("_row_key", row_key(t, df)) for t, df in tables.items()}
     parts: list[DataFrame] = []
     # Row-level rules: one pass per table, each row yielding its list of broken rules.
     for table, rules in _row_rules(tables).items():
@@ -115,8 +117,8 @@ def constraint_violations(tables: dict[str, DataFrame]) -> DataFrame:
             lambda x: x.isNotNull(),
         )
         parts.append(
-            df.select(row_key(table, df).alias("row_key"), F.explode(broken).alias("b")).select(
-                F.lit(table).alias("table_name"), "row_key", "b.rule", "b.column_name"
+            df.select("_row_key", F.explode(broken).alias("b")).select(
+                F.lit(table).alias("table_name"), F.col("_row_key").alias("row_key"), "b.rule", "b.column_name"
             )
         )
     for table, keys in UNIQUE.items():
