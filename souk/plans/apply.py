@@ -71,3 +71,54 @@ def apply_deletions(spark: SparkSession, root: str, target: str) -> dict[str, st
     outcomes = RL.deletion_requests(log, listings, listing_tags, reviews, headers, lines)
     tables = RL.apply_deletions(outcomes, listings, headers, lines, views)
     return {name: write_table(df, target, name) for name, df in tables.items()}
+
+
+def apply_listing_ingest(spark: SparkSession, root: str, target: str) -> dict[str, str]:
+    """Valid listing requests appended as listings, new categories and tags added,
+    listing-tag links written; invalid requests quarantined with their reason."""
+    from souk.operators import listings as L
+
+    log, listings, categories, tags, links = _t(spark, root, "api_requests", "listings", "categories", "tags",
+                                                "listing_tags")
+    new = L.ingest_listings(log).persist()
+    cats = L.extend(categories, "category_id", "category_name",
+                    new.select(F.col("category_name").alias("name")), "category")
+    tag_rows = L.extend(tags, "tag_id", "tag_name", new.select(F.explode("tags").alias("name")), "tag")
+    cat_ids = cats.select(F.col("name").alias("category_name"), F.col("id").alias("category_id"))
+    added = new.join(cat_ids, "category_name", "left").select(
+        *[F.col(f.name).cast(f.dataType) for f in SCHEMAS["listings"].fields]
+    )
+    tag_ids = tag_rows.select(F.col("name").alias("tag_name"), F.col("id").alias("tag_id"))
+    new_links = new.select("item_id", F.explode("tags").alias("tag_name")).join(tag_ids, "tag_name").select(
+        "tag_id", "item_id"
+    )
+    quarantine = L.listing_requests(log).filter(F.col("reason").isNotNull() | F.col("user_id").isNull()).select(
+        "request_id", "seq", "route", "user_id", "body",
+        F.coalesce(F.col("reason"), F.lit("no_seller")).alias("reason"),
+    )
+    return {
+        "listings": write_table(listings.unionByName(added), target, "listings"),
+        "categories": write_table(cats.select(F.col("id").alias("category_id"), F.col("name").alias("category_name")),
+                                  target, "categories"),
+        "tags": write_table(tag_rows.select(F.col("id").alias("tag_id"), F.col("name").alias("tag_name")),
+                            target, "tags"),
+        "listing_tags": write_table(links.unionByName(new_links).distinct(), target, "listing_tags"),
+        "listing_request_quarantine": write_table(quarantine, target, "listing_request_quarantine"),
+    }
+
+
+def apply_tag_changes(spark: SparkSession, root: str, target: str) -> dict[str, str]:
+    """Listing-tag links after the logged additions and removals, creating unknown tags.
+    Replaying the same log on the written tables changes nothing."""
+    from souk.operators import listings as L
+
+    log, listings, links, tags = _t(spark, root, "api_requests", "listings", "listing_tags", "tags")
+    final = L.apply_tag_requests(log, listings, links, tags)
+    extended = L.extend(tags, "tag_id", "tag_name", final.select(F.col("tag_name").alias("name")), "tag")
+    tag_ids = extended.select(F.col("name").alias("tag_name"), F.col("id").alias("tag_id"))
+    return {
+        "tags": write_table(extended.select(F.col("id").alias("tag_id"), F.col("name").alias("tag_name")),
+                            target, "tags"),
+        "listing_tags": write_table(final.join(tag_ids, "tag_name").select("tag_id", "item_id").distinct(),
+                                    target, "listing_tags"),
+    }

@@ -30,7 +30,7 @@ def test_changes_keep_constraints(spark, tmp_path):
     before = _violations(spark, root)
     written = {}
     for job in (apply.apply_account_changes, apply.apply_session_retention, apply.apply_order_time_backfill,
-                apply.apply_deletions):
+                apply.apply_deletions, apply.apply_listing_ingest):
         written.update(job(spark, root, str(tmp_path / "tables")))
     view = str(tmp_path / "view")
     _overlay(root, written, view)
@@ -48,3 +48,14 @@ def test_deletions_cascade(spark, tmp_path):
     orphan_lines = lines.filter("item_id is not null").join(listings, "item_id", "left_anti").count()
     before = maintenance.constraint_violations(spark, root).filter("rule = 'fk' and table_name = 'order_lines'")
     assert orphan_lines <= before.count()
+
+
+def test_tag_changes_are_idempotent(spark, tmp_path):
+    root = data_root("sf0.01")
+    first = apply.apply_tag_changes(spark, root, str(tmp_path / "once"))
+    view = str(tmp_path / "view")
+    _overlay(root, first, view)
+    second = apply.apply_tag_changes(spark, view, str(tmp_path / "twice"))
+    a = {tuple(r) for r in spark.read.parquet(first["listing_tags"]).collect()}
+    b = {tuple(r) for r in spark.read.parquet(second["listing_tags"]).collect()}
+    assert a == b
