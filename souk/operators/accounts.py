@@ -7,7 +7,7 @@ replayed row by row.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from souk.functions import json as J
@@ -175,13 +175,20 @@ def active_sessions(tokens: DataFrame, as_of) -> DataFrame:
 
 
 def token_reuse(tokens: DataFrame, log: DataFrame) -> DataFrame:
-    """Sessions where a refresh token was presented after being revoked or already used."""
+    """Sessions where a refresh token was presented after being revoked or already used.
+
+    Every presentation of a revoked token is a reuse; otherwise all but the first
+    (by ts, seq). Found with aggregates per token (no window), so a token presented
+    very often is reduced map-side.
+    """
     pres = R.requests(log, "/auth/refresh", "POST").select(
         "ts", "seq", token_hash(J.string(F.col("v"), "$.refreshToken")).alias("token_hash")
     )
     j = pres.join(tokens.select("token_hash", "token_id", "user_id", "session_id", "revoked"), "token_hash")
-    w = Window.partitionBy("token_id").orderBy("ts", "seq")
-    marked = j.withColumn("_n", F.row_number().over(w)).filter(F.col("revoked") | (F.col("_n") > 1))
+    first = j.groupBy("token_id").agg(F.min(F.struct("ts", "seq")).alias("_first"))
+    marked = j.join(first, "token_id").filter(
+        F.col("revoked") | (F.struct("ts", "seq") != F.col("_first"))
+    )
     return marked.groupBy("session_id").agg(
         F.min("user_id").alias("user_id"), F.min("ts").alias("first_reuse_at"),
         F.count(F.lit(1)).alias("reuses"),
