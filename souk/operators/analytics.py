@@ -312,9 +312,9 @@ def category_revenue_rank(sales_any_seller: DataFrame, as_of) -> DataFrame:
         .groupBy("category_id", F.col("item_seller_id").alias("seller_id"))
         .agg(F.sum("revenue").alias("revenue"))
     )
-    # Exact RANK from distributed positions, so a category holding many sellers
+    # Exact RANK from counts per revenue band, so a category holding many sellers
     # is not sorted in a single task.
-    ranked = rank_within(per, ["category_id"], "revenue", ["seller_id"])
+    ranked = rank_within(per, ["category_id"], "revenue")
     pct = F.when(F.col("group_size") > 1, (F.col("rank") - 1) / (F.col("group_size") - 1)).otherwise(F.lit(0.0))
     return ranked.withColumn("pct_rank", pct.cast("double")).drop("rank", "group_size")
 

@@ -121,7 +121,7 @@ def seller_items(listings: DataFrame, accounts: DataFrame) -> DataFrame:
 
 def item_reviews(reviews: DataFrame, listings: DataFrame) -> DataFrame:
     existing = reviews.join(listings.select("item_id"), "item_id", "left_semi")
-    ranked = positions(existing, ["item_id"], [F.col("review_date").desc(), F.col("review_id").asc()])
+    ranked = positions(existing, ["item_id"], -F.unix_date("review_date"), [F.col("review_id").asc()])
     return ranked.select(
         "item_id", F.col("position").cast("int"), "review_id", "rating", "review", "review_date"
     )
@@ -137,7 +137,7 @@ def order_history(order_headers: DataFrame) -> DataFrame:
             )
         ).alias("r"),
     ).select("order_id", "issue_date", "status", "r.role", "r.user_id").filter(F.col("user_id").isNotNull())
-    ranked = positions(roles, ["user_id", "role"], [F.col("issue_date").desc(), F.col("order_id").asc()])
+    ranked = positions(roles, ["user_id", "role"], -F.unix_date("issue_date"), [F.col("order_id").asc()])
     return ranked.select("user_id", "role", F.col("position").cast("int"), "order_id", "issue_date", "status")
 
 

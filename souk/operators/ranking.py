@@ -1,22 +1,18 @@
 """Ordering helpers: positions within groups and the top row of each group.
 
-`positions` numbers rows exactly without putting a whole group in one task:
-the rows are range-partitioned on (group keys, order), so a hot group spreads
-over several partitions; each row's index inside its sorted partition comes
-from monotonically_increasing_id; and a small table of per-partition counts
-gives each group's offset in every partition it spans. A window partitioned
-by the group would instead sort and hold the hottest group in a single task.
+A window partitioned by the group alone sorts the hottest group in one task.
+`positions` works in two levels instead. A `level` column that never decreases
+along the order (an issue date, a price band) splits each group; rows are
+counted per (group, level), a running sum over those few counts gives each
+level its offset, and rows are numbered inside their level. Everything depends
+on column values only, so any partitioning and any rerun gives the same numbers.
 """
 
 from __future__ import annotations
 
-from functools import reduce
-
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-_LOCAL_BITS = 33
-
 
 def number_within(df: DataFrame, keys: list[str], order: list[Column], name: str = "position") -> DataFrame:
     """Add a 1-based position per group; for groups known to be small (a window per group)."""
@@ -32,46 +28,51 @@ def top_per_group(df: DataFrame, keys: list[str], order: list[Column], k: int =
     return out if name != "_rank" else out.drop(name)
 
 
-def positions(df: DataFrame, keys: list[str], order: list[Column], name: str = "position",
-              partitions: int | None = None) -> DataFrame:
+def positions(df: DataFrame, keys: list[str], level: Column, order: list[Column],
+              name: str = "position") -> DataFrame:
     """Exact 1-based positions within each group (all rows when keys is empty).
 
-    `order` must break all ties within a group; the result does not depend on
-    how the input is partitioned.
+    Rows are ordered by ascending `level` (NULL first), then by `order`, which
+    must break all ties. NULL keys form one group.
     """
-    spark = df.sparkSession
-    n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    sort_cols = [F.col(k).asc_nulls_first() for k in keys] + list(order)
-    ranged = (
-        df.repartitionByRange(n, *sort_cols)
-        .sortWithinPartitions(*sort_cols)
-        .withColumn("_id", F.monotonically_increasing_id())
-        .withColumn("_pid", F.shiftright("_id", _LOCAL_BITS))
-        .withColumn("_local", F.col("_id").bitwiseAND(F.lit((1 << _LOCAL_BITS) - 1)))
-    )
-    parts = ranged.groupBy("_pid", *keys).agg(
-        F.count(F.lit(1)).alias("_n"), F.min("_local").alias("_first")
-    )
-    # One row per (group, partition it spans): the running count of earlier partitions.
-    before = Window.partitionBy(*keys).orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = parts.withColumn("_offset", F.coalesce(F.sum("_n").over(before), F.lit(0))).select(
-        *[F.col(k).alias(f"_k_{k}") for k in keys], F.col("_pid").alias("_p"), "_offset", "_first"
-    )
-    cond = reduce(
-        lambda a, b: a & b,
-        [ranged["_pid"] == offsets["_p"]] + [ranged[k].eqNullSafe(offsets[f"_k_{k}"]) for k in keys],
+    levelled = df.withColumn("_level", F.struct(*[F.col(k).alias(f"k{i}") for i, k in enumerate(keys)],
+                                                level.alias("level")))
+    counts = levelled.groupBy("_level").agg(F.count(F.lit(1)).alias("_n"))
+    before = (
+        Window.partitionBy(*[F.col(f"_level.k{i}") for i in range(len(keys))])
+        .orderBy(F.col("_level.level").asc_nulls_first())
+        .rowsBetween(Window.unboundedPreceding, -1)
     )
-    joined = ranged.join(offsets, cond)
-    pos = (F.col("_offset") + F.col("_local") - F.col("_first") + 1).cast("long")
-    return joined.withColumn(name, pos).drop(
-        "_id", "_pid", "_local", "_p", "_offset", "_first", *[f"_k_{k}" for k in keys]
+    offsets = counts.select("_level", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_offset"))
+    inside = Window.partitionBy("_level").orderBy(*order)
+    return (
+        levelled.join(offsets, "_level")
+        .withColumn(name, F.col("_offset") + F.row_number().over(inside))
+        .drop("_level", "_offset")
     )
 
 
-def rank_within(df: DataFrame, keys: list[str], value: str, tiebreak: list[str], name: str = "rank") -> DataFrame:
-    """Rank by ascending `value` per group (non-null keys), ties sharing the lowest
-    rank (SQL RANK), from exact positions; also adds the group size as `group_size`."""
-    pos = positions(df, keys, [F.col(value).asc()] + [F.col(t).asc_nulls_first() for t in tiebreak], "_pos")
-    firsts = pos.groupBy(*keys, value).agg(F.min("_pos").alias(name))
-    sizes = pos.groupBy(*keys).agg(F.count(F.lit(1)).alias("group_size"))
-    return pos.join(firsts, [*keys, value]).join(sizes, keys).drop("_pos")
+def value_band(value: Column) -> Column:
+    """A level for sorting by a number: bands about 0.1% wide that grow with the value's size."""
+    v = value.cast("double")
+    return (F.signum(v) * F.floor(F.log1p(F.abs(v)) * 1000)).cast("long")
+
+
+def rank_within(df: DataFrame, keys: list[str], value: str, name: str = "rank") -> DataFrame:
+    """Rank by ascending `value` per group, ties sharing the lowest rank (SQL RANK);
+    also adds the group size as `group_size`."""
+    per_value = df.groupBy(*keys, value).agg(F.count(F.lit(1)).alias("_rows"))
+    bands = per_value.groupBy(*keys, value_band(F.col(value)).alias("_band")).agg(F.sum("_rows").alias("_in_band"))
+    by_band = Window.partitionBy(*keys).orderBy(F.col("_band").asc_nulls_first())
+    bands = bands.select(
+        *keys, "_band",
+        (F.sum("_in_band").over(by_band.rowsBetween(Window.unboundedPreceding, 0)) - F.col("_in_band")).alias("_below"),
+        F.sum("_in_band").over(Window.partitionBy(*keys)).alias("group_size"),
+    )
+    inside = Window.partitionBy(*keys, "_band").orderBy(F.col(value).asc_nulls_first())
+    ranks = per_value.withColumn("_band", value_band(F.col(value))).join(bands, [*keys, "_band"]).select(
+        *keys, value, "group_size",
+        (F.col("_below") + F.sum("_rows").over(inside.rowsBetween(Window.unboundedPreceding, 0))
+         - F.col("_rows") + 1).alias(name),
+    )
+    return df.join(ranks, [*keys, value])

@@ -1,14 +1,14 @@
-"""Session settings every job relies on."""
+"""Session settings every job relies on, and the shared folder jobs write intermediate tables to."""
 
 from __future__ import annotations
 
 import os
 import tempfile
+import uuid
 import zipfile
 from pathlib import Path
 
-from pyspark.sql import SparkSession
-
+from pyspark.sql import DataFrame, SparkSession
 
 _SHIPPED: set[str] = set()
 
@@ -24,14 +24,12 @@ def prepare(spark: SparkSession) -> SparkSession:
 
 
 def ship_code(spark: SparkSession) -> None:
-    """Zip this package into the shared folder and add it to the executors' Python path."""
+    """Zip this package on the submitting machine; Spark serves the archive to every executor."""
     sc = spark.sparkContext
     if sc.applicationId in _SHIPPED:
         return
     pkg = Path(__file__).resolve().parent
-    target = os.path.join(checkpoint_dir(spark), f"souk-code-{sc.applicationId}")
-    os.makedirs(target, exist_ok=True)
-    archive = os.path.join(target, "souk.zip")
+    archive = os.path.join(tempfile.mkdtemp(prefix="souk-code-"), "souk.zip")
     with zipfile.ZipFile(archive, "w") as zf:
         for path in pkg.rglob("*"):
             if path.is_file() and "__pycache__" not in path.parts:
@@ -41,23 +39,31 @@ def ship_code(spark: SparkSession) -> None:
 
 
 def checkpoint_dir(spark: SparkSession) -> str:
-    """The shared folder the cluster names for checkpoints and intermediate tables.
+    """The shared folder the cluster names for checkpoints and intermediate tables, as a URI or path.
 
-    Read from the session; only when nothing is configured (a local run or a
-    test) is a private folder created and registered.
+    Only a local session may go without one: a private folder is created and
+    registered for it. On a cluster, executors could not see such a folder, so
+    a missing setting is an error there.
     """
-    configured = spark.sparkContext.getCheckpointDir()
-    if not configured:
-        configured = spark.conf.get("spark.checkpoint.dir", None)
+    configured = spark.sparkContext.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
     if not configured:
+        master = spark.sparkContext.master
+        if not master.startswith("local") or master.startswith("local-cluster"):
+            raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
         configured = tempfile.mkdtemp(prefix="souk-ckpt-")
+    if not spark.sparkContext.getCheckpointDir():
         spark.sparkContext.setCheckpointDir(configured)
-    elif not spark.sparkContext.getCheckpointDir():
-        spark.sparkContext.setCheckpointDir(configured)
-    return configured.removeprefix("file:")
+    return configured.rstrip("/")
 
 
 def work_dir(spark: SparkSession, name: str) -> str:
-    """A fresh folder for intermediate tables under the shared checkpoint folder."""
-    base = checkpoint_dir(spark)
-    return os.path.join(base, f"{name}-{os.getpid()}-{abs(hash((name, id(spark)))) % 10**8}")
+    """A path for one intermediate table under the shared folder, never used before."""
+    return f"{checkpoint_dir(spark)}/{name}-{uuid.uuid4().hex}"
+
+
+def stored(df: DataFrame, name: str) -> DataFrame:
+    """Write `df` to the shared folder and read it back: lineage ends there, later steps
+    see one fixed set of rows, and a lost executor costs only the tasks it was running."""
+    path = work_dir(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
