@@ -19,6 +19,8 @@ def prepare(spark: SparkSession) -> SparkSession:
     spark.conf.set("spark.sql.session.timeZone", "UTC")
     spark.conf.set("spark.sql.adaptive.enabled", "true")
     spark.conf.set("spark.sql.adaptive.skewJoin.enabled", "true")
+    # Rows can hold whole texts: a worker gets few at a time.
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "1000")
     ship_code(spark)
     return spark
 
