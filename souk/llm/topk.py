@@ -44,6 +44,18 @@ def _matrix(column: pa.Array, dims: int) -> np.ndarray:
     return np.asarray(column.flatten()).reshape(len(column), dims)
 
 
+def _gathered(batches: Iterator[pa.RecordBatch], rows: int = 16 * RING) -> Iterator[pa.Table]:
+    """Batches put together until they have some rings' worth of rows."""
+    waiting: list[pa.RecordBatch] = []
+    for batch in batches:
+        waiting.append(batch)
+        if sum(b.num_rows for b in waiting) >= rows:
+            yield pa.Table.from_batches(waiting)
+            waiting = []
+    if any(b.num_rows for b in waiting):
+        yield pa.Table.from_batches(waiting)
+
+
 def _first(order_by: tuple[np.ndarray, ...], groups: np.ndarray, k: int) -> np.ndarray:
     """Positions of the first k rows of each group, `order_by` as for lexsort."""
     order = np.lexsort((*order_by, groups))
@@ -161,10 +173,9 @@ def nearest_vectors(vectors: DataFrame, queries: DataFrame, k: int) -> DataFrame
         def search(batches: Iterator[pa.RecordBatch], shipped=shipped) -> Iterator[pa.RecordBatch]:
             numbers, matrix, pivots = shipped.value
             state = _Search(matrix, pivots, k + 1) if len(numbers) else None
-            for batch in batches:
-                if batch.num_rows and state:
-                    state.visit(_matrix(batch.column("v"), dims).astype(kind), np.asarray(batch.column("first_id")),
-                                np.asarray(batch.column("pivot")), np.asarray(batch.column("distance")))
+            for rows in _gathered(batches if state else iter(())):
+                state.visit(_matrix(rows.column("v").combine_chunks(), dims).astype(kind),
+                            *(np.asarray(rows.column(c)) for c in ("first_id", "pivot", "distance")))
             if state and state.found:
                 q, score, ids = state.found[0]
                 yield pa.RecordBatch.from_arrays([pa.array(x) for x in (numbers[q], score, ids)],

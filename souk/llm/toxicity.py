@@ -43,7 +43,7 @@ SECOND_PERSON = frozenset("you your yours u ur du dich dir dein deine sie ihr tu
 DISGUISE = str.maketrans({"0": "o", "1": "i", "3": "e", "4": "a", "5": "s", "7": "t", "@": "a", "$": "s", "!": "i"})
 _EDGE = re.compile(r"^[\W_]+|[\W_]+$")
 _INNER = re.compile(r"[^\W\d_][\d@$!*._-]+[^\W\d_]")
-REMEMBERED_WORDS = 500_000
+REMEMBERED_WORDS = 200_000
 
 
 def plain_word(chunk: str) -> tuple[str, bool]:
@@ -65,27 +65,30 @@ class Features:
     """Dense features of texts; what is known of a word is remembered in the worker."""
 
     def __init__(self, lexicon: dict[str, float]):
-        self.lexicon, self.known, self.rows = lexicon, {}, []
+        self.lexicon, self.known = lexicon, {}
+        self.table, self.rows = np.zeros((0, 5), "f4"), []  # rows: of words not in the table yet
 
     def _learn(self, chunk: str) -> int:
         word, disguised = plain_word(chunk)
         weight = max((self.lexicon.get(s, 0.0) for s in stems(word)), default=0.0)
         marks = sum(not c.isalnum() for c in chunk)
         self.rows.append((weight, word in SECOND_PERSON, len(word) > 1 and chunk.isupper(), marks, disguised))
-        self.known[chunk] = len(self.rows) - 1
-        return len(self.rows) - 1
+        self.known[chunk] = at = len(self.table) + len(self.rows) - 1
+        return at
 
     def of(self, texts: pd.Series) -> np.ndarray:
         if len(self.known) > REMEMBERED_WORDS:
             self.known.clear()
-            self.rows.clear()
+            self.table = self.table[:0]
         split = [t.split() if t else [] for t in texts]
         ids = [[i if (i := self.known.get(c)) is not None else self._learn(c) for c in chunks] for chunks in split]
-        table = np.array(self.rows or [(0,) * 5], "f4")
+        if self.rows:
+            self.table = np.concatenate((self.table, np.array(self.rows, "f4")))
+            self.rows.clear()
         out = np.zeros((len(split), len(FEATURES)))
         for n, own in enumerate(ids):
             if own:
-                weight, address, capital, marks, disguised = table[own].T
+                weight, address, capital, marks, disguised = self.table[own].T
                 hit = np.flatnonzero(weight)
                 you = np.flatnonzero(address)
                 near = 0.0

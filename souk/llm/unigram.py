@@ -23,7 +23,7 @@ from sentencepiece import sentencepiece_model_pb2
 MARK = "▁"
 NORMAL, UNKNOWN, USER_DEFINED, BYTE = 1, 2, 4, 6
 UNKNOWN_PENALTY = 10.0
-REMEMBERED_WORDS = 500_000
+REMEMBERED_WORDS = 200_000
 #: Bytes of words that are solved side by side.
 SIDE_BY_SIDE = 1 << 20
 

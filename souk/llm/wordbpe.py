@@ -17,7 +17,7 @@ import tiktoken
 from tokenizers import Tokenizer
 
 END = "</w>"
-REMEMBERED_WORDS = 500_000
+REMEMBERED_WORDS = 200_000
 
 _WIDE_SPACE = regex.compile(r"[^\S ]")
 #: Everything that is a word of its own besides runs of letters.
