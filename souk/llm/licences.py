@@ -13,28 +13,33 @@ from pathlib import Path
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from souk.session import stored
+
 #: Spellings that licence texts use for the same word.
 SPELLINGS = {
     "licence": "license", "licences": "licenses", "licenced": "licensed", "sub license": "sublicense",
-    "sub licence": "sublicense", "non infringement": "noninfringement", "organisation": "organization",
-    "merchantibility": "merchantability", "copyright holder s": "copyright holders", "favour": "favor",
-    "https": "http",
+    "non infringement": "noninfringement", "organisation": "organization",
+    "merchantibility": "merchantability", "favour": "favor", "https": "http",
 }
-_COPYRIGHT = r"(?im)^[^\w\n]*(copyright\b|\(c\)|©)[^\n]*(\(c\)|©|\d{4})[^\n]*$|^[^\w\n]*all rights reserved[^\w\n]*$"
+_COPYRIGHT = (r"(?m)^[^\w\n]*(copyright\b|\(c\)|©)[^\n]*$"
+              r"|^[^\w\n]*all rights reserved[^\w\n]*$")
 FOLDER = Path(__file__).with_name("licence_texts")
 
 
 def canonical(text: Column) -> Column:
-    """Words of the text in lower case, without copyright lines, one space between them."""
-    plain = F.regexp_replace(F.lower(F.regexp_replace(text, _COPYRIGHT, "")), r"[^\p{L}\p{N}]+", " ")
+    """Words of the text in lower case, without copyright lines, each between spaces of its own."""
+    lower = F.lower(text)
+    marked = lower.contains("copyright") | lower.contains("(c)") | lower.contains("©") | lower.contains("all rights")
+    plain = F.when(marked, F.regexp_replace(lower, _COPYRIGHT, "")).otherwise(lower)
+    plain = F.concat(F.lit(" "), F.regexp_replace(plain, r"[^\p{L}\p{N}]+", "  "), F.lit(" "))
     for spelling, usual in SPELLINGS.items():
-        # Words are parted by one space, which a replacement must not use up.
-        plain = F.regexp_replace(plain, rf"(?<![^ ]){spelling}(?![^ ])", usual)
+        plain = F.replace(plain, F.lit(f" {spelling.replace(' ', '  ')} "), F.lit(f" {usual} "))
     return F.trim(plain)
 
 
 def digest(text: Column) -> Column:
-    return F.sha2(canonical(text), 256)
+    """Never NULL, so that a join doesn't compute it once more to drop NULLs."""
+    return F.coalesce(F.sha2(canonical(text), 256), F.lit(""))
 
 
 def known_licences(spark: SparkSession) -> DataFrame:
@@ -49,8 +54,9 @@ def find_licences(docs: DataFrame, known: DataFrame) -> DataFrame:
     Line 0 is the whole text; lines are counted from 1 and left out where the text has but one. NULL and
     wordless texts match nothing. Other columns of `docs` are ignored; repeated rows give repeated results.
     """
-    digests = known.select("licence", "text").filter(canonical(F.col("text")) != "").groupBy(
-        digest(F.col("text")).alias("digest")).agg(F.min("licence").alias("licence"))
+    # Stored, so that Spark knows the size of the list and sends a short one to every executor.
+    digests = stored(known.select("licence", "text").filter(canonical(F.col("text")) != "").groupBy(
+        digest(F.col("text")).alias("digest")).agg(F.min("licence").alias("licence")), "licence-digests")
     lines = F.split("text", "\r?\n")
     parts = F.when(F.size(lines) > 1, F.concat(F.array("text"), lines)).otherwise(F.array("text"))
     asked = docs.filter(F.col("text").isNotNull()).select("doc_id", F.posexplode(parts).alias("line", "part"))
