@@ -23,7 +23,7 @@ from sentencepiece import sentencepiece_model_pb2
 MARK = "▁"
 NORMAL, UNKNOWN, USER_DEFINED, BYTE = 1, 2, 4, 6
 UNKNOWN_PENALTY = 10.0
-REMEMBERED_WORDS = 200_000
+REMEMBERED_WORDS = 600_000
 #: Bytes of words that are solved side by side.
 SIDE_BY_SIDE = 1 << 20
 
@@ -239,7 +239,9 @@ def decode(encoded: DataFrame, model: bytes) -> DataFrame:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         unigram = shipped.value
         for batch in batches:
-            texts = [unigram.decode(x.values.to_pylist() if x.is_valid else []) for x in batch.column("ids")]
+            ids = batch.column("ids")
+            flat, ends = ids.flatten().to_numpy().tolist(), np.cumsum(ids.value_lengths().fill_null(0).to_numpy()).tolist()
+            texts = [unigram.decode(flat[a:b]) for a, b in zip([0, *ends], ends)]
             yield pa.RecordBatch.from_arrays(
                 [batch.column("doc_id"), batch.column("ids"), pa.array(texts, pa.string())], ["doc_id", "ids", "text"])
 
