@@ -22,6 +22,8 @@ LEAST_WORDS = 10
 MOST_REPEATED = 20  # percent of the words
 #: A host is refused if its failure rate, after shrinking, is above this.
 WORST_RATE = 0.5
+#: The prior counts as at least so many documents, so that a few bad ones don't condemn a small host.
+LEAST_PRIOR = 10.0
 MEASURES = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
 
 
@@ -86,8 +88,7 @@ def refused_hosts(judged: DataFrame, host: str, worst_rate: float = WORST_RATE)
     """Hosts to refuse, with their shrunk failure rate. `judged` has the host and base_failed.
 
     The prior is the beta distribution with the mean and variance of the hosts' own rates.
-    Rows without a host count for none. A host needs more failures than the prior expects
-    to be refused, so a single bad document doesn't condemn a small host.
+    Rows without a host count for none.
     """
     hosts = judged.filter(F.col(host).isNotNull()).groupBy(host).agg(
         F.count(F.lit(1)).alias("documents"), F.count_if("base_failed").alias("failures"))
@@ -95,7 +96,7 @@ def refused_hosts(judged: DataFrame, host: str, worst_rate: float = WORST_RATE)
     prior = hosts.agg(F.avg(rate).alias("mean"), F.var_pop(rate).alias("variance")).select(
         "mean",
         # Equal rates tell nothing about their spread: the prior then weighs as much as a large host.
-        F.when(F.col("variance") > 0, F.greatest(F.col("mean") * (1 - F.col("mean")) / F.col("variance") - 1, F.lit(1.0)))
+        F.when(F.col("variance") > 0, F.greatest(F.col("mean") * (1 - F.col("mean")) / F.col("variance") - 1, F.lit(LEAST_PRIOR)))
         .otherwise(F.lit(1000.0)).alias("weight"))
     shrunk = (F.col("failures") + F.col("mean") * F.col("weight")) / (F.col("documents") + F.col("weight"))
     return hosts.join(F.broadcast(prior)).select(host, shrunk.alias("host_failure_rate")).filter(
