@@ -65,9 +65,9 @@ def number(v: Column, path: str, dtype: str = "double") -> Column:
 
 
 def nonempty_string(v: Column, path: str, trim: str = "spaces") -> Column:
-    """True when the value is a JSON string that is non-empty after trimming."""
+    """True when the value is a JSON string that is non-empty after trimming "spaces", "whitespace" or "none"."""
     s = string(v, path)
-    trimmed = F.trim(s) if trim == "spaces" else F.regexp_replace(s, r"^\s+|\s+$", "")
+    trimmed = s if trim == "none" else F.trim(s) if trim == "spaces" else F.regexp_replace(s, r"^\s+|\s+$", "")
     return F.coalesce(F.length(trimmed) > 0, F.lit(False))
 
 

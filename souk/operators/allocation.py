@@ -23,42 +23,16 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from souk.session import checkpoint_dir
-
-MAX_LABEL_ROUNDS = 64
+from souk.operators.graph import components
 
 
 def _components(edges: DataFrame) -> DataFrame:
-    """Connected components of the bipartite (order_key, item_id) graph.
-
-    Returns (order_key, component). Orders start labelled by the smallest hash
-    of their items, so orders sharing an item meet in the first round; each
-    further round spreads the smallest label across shared items until no
-    label changes. One Spark job per round; lineage is cut every few rounds.
-    """
-    spark = edges.sparkSession
-    checkpoint_dir(spark)
-    edges = edges.select("order_key", "item_id").distinct().persist()
-    labels = (
-        edges.groupBy("order_key").agg(F.min(F.xxhash64("item_id")).alias("component")).persist()
-    )
-    for round_no in range(1, MAX_LABEL_ROUNDS + 1):
-        item_min = edges.join(labels, "order_key").groupBy("item_id").agg(F.min("component").alias("c"))
-        new = edges.join(item_min, "item_id").groupBy("order_key").agg(F.min("c").alias("component"))
-        new = new.checkpoint(eager=False) if round_no % 4 == 0 else new
-        new = new.persist()
-        changed = (
-            new.join(labels.withColumnRenamed("component", "old"), "order_key")
-            .filter(F.col("component") != F.col("old"))
-            .limit(1)
-            .count()
-        )
-        labels.unpersist()
-        labels = new
-        if changed == 0:
-            break
-    edges.unpersist()
-    return labels
+    """(order_key, component): orders that share items, directly or over any chain of other orders."""
+    edges = edges.select("order_key", "item_id").distinct()
+    node = F.concat(F.lit("order "), "order_key")
+    roots = components(edges.select(node.alias("a"), F.concat(F.lit("item "), "item_id").alias("b")))
+    orders = edges.select("order_key").distinct().withColumn("node", node)
+    return orders.join(roots, "node", "left").select("order_key", F.coalesce("root", "node").alias("component"))
 
 
 def _walk(pdf: pd.DataFrame) -> pd.DataFrame:
@@ -91,7 +65,9 @@ def allocate(lines: DataFrame, stock: DataFrame, group: str | None = None, group
     the component search is used when some contended order spans two groups.
     """
     keep = ["order_key", "seq", "item_id", F.col("quantity").cast("double").alias("quantity")]
-    lines = lines.select(*keep, *([group] if group else []))
+    # An order may name an item in several lines: their sum has to fit.
+    lines = lines.select(*keep, *([group] if group else [])).groupBy("order_key", "seq", "item_id", *([group] if group else [])).agg(
+        F.sum("quantity").alias("quantity"))
     with_stock = lines.join(stock.select("item_id", F.col("stock").cast("double").alias("stock")), "item_id", "left") \
         .withColumn("stock", F.coalesce(F.col("stock"), F.lit(0.0)))
     demand = with_stock.groupBy("item_id").agg(F.sum("quantity").alias("demand"), F.first("stock").alias("stock"))

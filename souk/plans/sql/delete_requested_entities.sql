@@ -20,6 +20,6 @@ WITH q AS (
   FROM q LEFT JOIN order_headers h ON h.order_id = q.path_id WHERE q.route = '/orders/{orderId}'
 ), w AS (SELECT entity, target_id, MIN(seq) AS win FROM r WHERE pre IS NULL GROUP BY 1, 2)
 SELECT r.request_id, r.entity, r.target_id,
-  CASE WHEN COALESCE(r.pre, CASE WHEN r.seq <> w.win THEN 'unknown' END) IS NULL THEN 'deleted' ELSE 'refused' END AS status,
-  COALESCE(r.pre, CASE WHEN r.seq <> w.win THEN 'unknown' END) AS reason
+  CASE WHEN CASE WHEN r.seq > w.win THEN 'unknown' ELSE r.pre END IS NULL THEN 'deleted' ELSE 'refused' END AS status,
+  CASE WHEN r.seq > w.win THEN 'unknown' ELSE r.pre END AS reason
 FROM r LEFT JOIN w USING (entity, target_id)
