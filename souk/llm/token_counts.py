@@ -13,14 +13,14 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import tiktoken
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 WIDTH = 2  # bytes of an id
 BLOCK_BYTES = 1 << 18
-#: Text that goes into one file; its ids take about half as much.
-FILE_BYTES = 64 << 20
+#: Most documents of one file.
+FILE_ROWS = 1 << 14
 
 _ENCODERS: dict[int, tiktoken.Encoding] = {}
 
@@ -31,40 +31,43 @@ def _encoder(ranks: dict[bytes, int]) -> tiktoken.Encoding:
     return _ENCODERS[len(ranks)]
 
 
-def write_token_files(docs: DataFrame, ranks: dict[bytes, int], folder: str, file_bytes: int = FILE_BYTES) -> int:
-    """Write the token ids of all texts as flat files, folder/file=N/..., little-endian uint16; return their number.
+def with_place(docs: DataFrame, file_rows: int) -> DataFrame:
+    """doc_id, text, the token file of each document, and its row in the stored table, which gives the order there.
 
-    The id after the last rank ends each document. Documents of a file are ordered by
-    doc_id; a NULL or empty text is an end mark alone.
+    A token file takes rows of one split of the table, so the task that reads them can write it: no ids are shuffled.
+    """
+    source = docs.metadataColumn("_metadata")
+    row = source["row_index"]
+    file = F.xxhash64(source["file_path"], source["file_block_start"], F.floor(row / file_rows))
+    return docs.select(docs["doc_id"].cast("long").alias("doc_id"), docs["text"], file.alias("file"), row.alias("row"))
+
+
+def write_token_files(docs: DataFrame, ranks: dict[bytes, int], folder: str, file_rows: int = FILE_ROWS) -> None:
+    """Write the token ids of all texts as flat files, folder/file=N/..., little-endian uint16.
+
+    `docs` is read from Parquet files. The id after the last rank ends each document; a NULL or
+    empty text is an end mark alone.
     """
     end = len(ranks)
     if end >= 1 << 16:
         raise ValueError("ids must fit in two bytes")
     shipped = docs.sparkSession.sparkContext.broadcast(ranks)
-    size = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    files = size // file_bytes + 1
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = _encoder(shipped.value)
         for batch in batches:
             ids = [encoder.encode_to_numpy(t, disallowed_special=()).astype("<u2").tobytes() if t else b""
                    for t in batch.column("text").to_pylist()]
-            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(ids, pa.binary())], ["doc_id", "ids"])
+            yield pa.RecordBatch.from_arrays(
+                [batch.column("file"), batch.column("row"), pa.array(ids, pa.binary())], ["file", "row", "ids"])
 
-    encoded = docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(encode, "doc_id bigint, ids binary")
+    encoded = with_place(docs, file_rows).select("file", "row", "text").mapInArrow(encode, "file bigint, row bigint, ids binary")
     # A flat token file is what the text writer makes of raw ids when lines end with the end id.
     (
-        encoded.withColumn("file", file_of(files))
-        .repartition(files, "file").sortWithinPartitions("file", "doc_id")
-        .select("file", F.col("ids").cast("string"))
+        encoded.sortWithinPartitions("file", "row").select("file", F.col("ids").cast("string"))
         .write.partitionBy("file").option("encoding", "ISO-8859-1")
         .option("lineSep", end.to_bytes(WIDTH, "little").decode("latin-1")).text(folder)
     )
-    return files
-
-
-def file_of(files: int) -> Column:
-    return F.pmod(F.xxhash64("doc_id"), F.lit(files)).cast("int")
 
 
 def count_tokens(spark: SparkSession, folder: str, end: int, block_bytes: int = BLOCK_BYTES) -> DataFrame:
@@ -73,7 +76,8 @@ def count_tokens(spark: SparkSession, folder: str, end: int, block_bytes: int =
     nth counts the documents of a file from 0, start its ids before the document; the end id isn't counted.
     Ids after the last end mark are a document too. Empty files hold none. A file is read by one task.
     """
-    files = spark.read.format("binaryFile").load(folder).filter("length > 0").select("file", "length", "content")
+    files = spark.read.format("binaryFile").load(folder).filter("length > 0").select(
+        F.col("file").cast("long"), "length", "content")
     starts = F.sequence(F.lit(0).cast("long"), F.floor((F.col("length") - 1) / block_bytes))
     blocks = files.select("file", "length", F.posexplode(F.transform(
         starts, lambda i: F.substring("content", (i * block_bytes + 1).cast("int"), F.lit(block_bytes)))).alias("block", "bytes"))
@@ -90,7 +94,7 @@ def count_tokens(spark: SparkSession, folder: str, end: int, block_bytes: int =
             yield pa.RecordBatch.from_arrays(
                 [batch.column("file"), batch.column("block"), pa.array(ends, pa.list_(pa.int64()))], ["file", "block", "ends"])
 
-    found = blocks.mapInArrow(search, "file int, block int, ends array<bigint>")
+    found = blocks.mapInArrow(search, "file bigint, block int, ends array<bigint>")
     before = Window.partitionBy("file").orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
     joined = found.withColumns({
         "ended": F.coalesce(F.sum(F.size("ends")).over(before), F.lit(0)),
@@ -102,14 +106,15 @@ def count_tokens(spark: SparkSession, folder: str, end: int, block_bytes: int =
         (F.col("col.end") - F.col("col.start")).alias("n_tokens"))
 
 
-def document_tokens(docs: DataFrame, ranks: dict[bytes, int], folder: str, file_bytes: int = FILE_BYTES) -> DataFrame:
+def document_tokens(docs: DataFrame, ranks: dict[bytes, int], folder: str, file_rows: int = FILE_ROWS) -> DataFrame:
     """doc_id, file, start and n_tokens of every document, counted in flat files written to `folder`.
 
-    One row for each row of `docs`; rows that share a doc_id may swap their counts.
+    `docs` is read from Parquet files; each of its rows gives one row, repeated ones too. An empty table gives none.
     """
-    files = write_token_files(docs, ranks, folder, file_bytes)
-    in_file = Window.partitionBy("file").orderBy("doc_id")  # a file holds a bounded amount of text
-    order = docs.select(F.col("doc_id").cast("long")).withColumn("file", file_of(files)).withColumn(
-        "nth", F.row_number().over(in_file).cast("long") - 1)
+    write_token_files(docs, ranks, folder, file_rows)
+    if docs.isEmpty():  # no file was written
+        return docs.sparkSession.createDataFrame([], "doc_id bigint, file bigint, start bigint, n_tokens bigint")
+    in_file = Window.partitionBy("file").orderBy("row")  # a file holds a bounded number of rows
+    order = with_place(docs, file_rows).select("doc_id", "file", (F.row_number().over(in_file).cast("long") - 1).alias("nth"))
     return order.join(count_tokens(docs.sparkSession, folder, len(ranks)), ["file", "nth"]).select(
         "doc_id", "file", "start", "n_tokens")

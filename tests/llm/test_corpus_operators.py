@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from souk.llm import licences, packing, quality, queries, shards, simhash, token_counts, topk, toxicity, unigram, url_filter
-from souk.session import prepare, work_dir
+from souk.session import prepare, stored, work_dir
 
 ODD = [None, "", " ", "\n\n", "one", "a b c d e f " * 5, "Don't!!! ÀÉ ß 日本語 🎉\tx\x0by", "same line\nsame line\nother",
        "Σίσυφος ½ <|endoftext|> end", "x" * 5000, "  two  spaces ", "a b c d e f " * 5]
@@ -150,15 +150,18 @@ def test_url_verdicts(spark):
 
 
 def test_token_files(docs, spark, tokenizers_folder):
+    table = stored(docs.withColumn("file", F.lit("clash")).withColumn("row", F.lit("clash")), "docs")
     ranks = queries.byte_ranks(tokenizers_folder / "byte_bpe_50k.tiktoken")
-    got = {r["doc_id"]: r["n_tokens"] for r in token_counts.document_tokens(docs, ranks, work_dir(spark, "tokens"), 4000).collect()}
+    got = {r["doc_id"]: r["n_tokens"] for r in token_counts.document_tokens(table, ranks, work_dir(spark, "tokens"), 7).collect()}
     encoder = token_counts._encoder(ranks)
     assert got == {i: len(encoder.encode_ordinary(t or "")) for i, t in enumerate(_texts())}
+    empty = stored(docs.filter("doc_id < 0"), "docs")
+    assert token_counts.document_tokens(empty, ranks, work_dir(spark, "tokens")).collect() == []
 
 
 def test_blocks_are_joined(docs, spark, tokenizers_folder):
     ranks, folder = queries.byte_ranks(tokenizers_folder / "byte_bpe_50k.tiktoken"), work_dir(spark, "tokens")
-    token_counts.write_token_files(docs, ranks, folder)
+    token_counts.write_token_files(stored(docs, "docs"), ranks, folder)
     small, large = (token_counts.count_tokens(spark, folder, len(ranks), n) for n in (64, 1 << 18))
     assert sorted(small.collect()) == sorted(large.collect())
 
