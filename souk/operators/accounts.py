@@ -1,12 +1,16 @@
 """Account changes and session audits from the request log.
 
 Sequential "last write wins" rules become per-field aggregates: the latest
-accepted change by seq that touches a field decides it (max_by), so nothing is
-replayed row by row.
+accepted change by seq that touches a field decides it (max_by). Only profile
+edits are walked in order, because an address can pass from one account to another.
 """
 
 from __future__ import annotations
 
+from collections import defaultdict
+from functools import reduce
+
+import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -14,6 +18,8 @@ from souk.functions import json as J
 from souk.functions.ids import derived_id, token_hash
 from souk.functions.timeutil import day, parse_instant
 from souk.operators import payments as P
+from souk.operators.graph import components
+from souk.session import stored
 from souk.sources import requests as R
 
 PROFILE_FIELDS = ["user_name", "email", "biography"]
@@ -68,40 +74,88 @@ def _field_change(v: Column, name: str) -> tuple[Column, Column]:
     return is_str | is_null, F.when(is_str, J.string(v, f"$.{name}"))
 
 
-def apply_profile_patches(log: DataFrame, accounts: DataFrame) -> DataFrame:
-    req = R.requests(log, "/profile", "PATCH").join(
-        accounts.select("user_id"), "user_id", "left_semi"
-    ).filter(J.is_object(F.col("v")))
-    v = F.col("v")
-    cols = []
-    for name in PROFILE_FIELDS:
-        touch, value = _field_change(v, name)
-        cols += [touch.alias(f"t_{name}"), value.alias(f"v_{name}")]
-    req = req.select("user_id", "seq", *cols)
-    others = accounts.select(F.col("email").alias("v_email"), F.col("user_id").alias("_owner"))
-    req = req.join(others, "v_email", "left")
-    refused = (F.col("t_email") & F.col("v_email").isNull()) | (
-        F.col("_owner").isNotNull() & (F.col("_owner") != F.col("user_id"))
-    )
-    ok = req.filter(~refused)
-    aggs = []
-    for name in PROFILE_FIELDS:
-        aggs += [
-            F.bool_or(F.col(f"t_{name}")).alias(f"any_{name}"),
-            F.max_by(F.struct(F.col(f"v_{name}").alias("x")), F.when(F.col(f"t_{name}"), F.col("seq"))).alias(f"last_{name}"),
-        ]
-    latest = ok.groupBy("user_id").agg(*aggs)
-    j = accounts.select("user_id", *PROFILE_FIELDS).join(latest, "user_id")
-    finals = {
-        name: F.when(F.col(f"any_{name}"), F.col(f"last_{name}.x")).otherwise(F.col(name)) for name in PROFILE_FIELDS
-    }
-    changed = F.filter(
-        F.array(*[F.when(~finals[n].eqNullSafe(F.col(n)), F.lit(n)) for n in sorted(PROFILE_FIELDS)]),
-        lambda x: x.isNotNull(),
-    )
-    return j.select("user_id", *[finals[n].alias(n) for n in PROFILE_FIELDS], changed.alias("changed")).filter(
-        F.size("changed") > 0
+def _edit_profiles(pdf: pd.DataFrame) -> pd.DataFrame:
+    """Walk the edits of accounts that share addresses, in seq order."""
+    stored, now, reviewed, holders, edited = {}, {}, {}, defaultdict(set), set()
+    rows = pdf.astype(object).where(pdf.notna(), None)
+    for r in rows[rows.seq.isna()].itertuples():
+        stored[r.user_id] = {name: getattr(r, name) for name in PROFILE_FIELDS}
+        now[r.user_id], reviewed[r.user_id] = dict(stored[r.user_id]), r.reviewed
+        holders[r.email].add(r.user_id)
+    for r in rows[rows.seq.notna()].sort_values("seq").itertuples():
+        mine = now[r.user_id]
+        new = {name: getattr(r, name) for name in r.sets if getattr(r, name) != mine[name]}
+        if "email" in r.sets and (r.email is None or holders[r.email] - {r.user_id}):
+            continue
+        if "user_name" in new and reviewed[r.user_id]:
+            continue
+        if "email" in new:
+            holders[mine["email"]].discard(r.user_id)
+            holders[r.email].add(r.user_id)
+        if "user_name" in new:
+            reviewed[r.user_id] = r.reviewed
+        if new:
+            mine.update(new)
+            edited.add(r.user_id)
+    return pd.DataFrame(
+        [(u, *(now[u][n] for n in PROFILE_FIELDS), sorted(n for n in PROFILE_FIELDS if now[u][n] != stored[u][n]))
+         for u in sorted(edited)], columns=["user_id", *PROFILE_FIELDS, "changed"])
+
+
+def apply_profile_patches(log: DataFrame, accounts: DataFrame, reviews: DataFrame) -> DataFrame:
+    """Final profile of every account that an accepted edit changed.
+
+    An edit is refused whole if it clears the address, takes one that another account has at that
+    moment, or renames an account whose name stands on reviews. Only accounts that share
+    addresses, by what they have or ask for, depend on each other; each such group is one walk.
+    """
+    req = R.requests(log, "/profile", "PATCH").join(accounts.select("user_id"), "user_id", "left_semi").filter(
+        J.is_object(F.col("v")))
+    changes = {name: _field_change(F.col("v"), name) for name in PROFILE_FIELDS}
+    sets = F.filter(F.array(*[F.when(touch, F.lit(n)) for n, (touch, _) in changes.items()]), lambda x: x.isNotNull())
+    edits = req.select("user_id", "seq", *[value.alias(n) for n, (_, value) in changes.items()], sets.alias("sets"))
+    asked = edits.select("email").filter(F.col("email").isNotNull()).distinct()
+    held = accounts.join(edits.select("user_id").distinct(), "user_id", "left_semi").unionByName(
+        accounts.join(asked, "email", "left_semi").select(accounts.columns)).dropDuplicates(["user_id"])
+    held = held.select("user_id", F.lit(None).cast("long").alias("seq"), *PROFILE_FIELDS, F.array().cast("array<string>").alias("sets"))
+    names = reviews.select("user_name").distinct().withColumn("_on_review", F.lit(True))
+    rows = stored(held.unionByName(edits).join(names, "user_name", "left").withColumn(
+        "reviewed", F.coalesce("_on_review", F.lit(False))).drop("_on_review"), "profile-edits")
+    user = F.concat(F.lit("user "), "user_id")
+    links = rows.filter(F.col("email").isNotNull()).select(user.alias("a"), F.concat(F.lit("email "), "email").alias("b"))
+    grouped = rows.withColumn("node", user).join(components(links), "node", "left").withColumn("root", F.coalesce("root", "node"))
+    fields = ", ".join(f"{n} string" for n in PROFILE_FIELDS)
+    return grouped.drop("node").groupBy("root").applyInPandas(_edit_profiles, f"user_id string, {fields}, changed array<string>")
+
+
+def delete_accounts(
+    requests: DataFrame, accounts: DataFrame, listings: DataFrame, order_headers: DataFrame, reviews: DataFrame,
+    refresh_tokens: DataFrame, item_views: DataFrame,
+) -> DataFrame:
+    """Outcome of every deletion request. Accounts that listings, orders or reviews still name stay;
+    of several requests for one account, the earliest deletes it and the others find it gone."""
+    asked = requests.select("user_id").filter(F.col("user_id").isNotNull()).distinct()
+
+    def count(table: DataFrame, column: str, name: str) -> DataFrame:
+        return table.select(F.col(column).alias("user_id")).join(asked, "user_id", "left_semi").groupBy("user_id").agg(
+            F.count("*").alias(name))
+
+    uses = [(listings, "seller_id", 1), (order_headers, "buyer_id", 2), (order_headers, "seller_id", 2), (reviews, "user_id", 3)]
+    used = reduce(DataFrame.unionByName, [t.select(F.col(c).alias("user_id"), F.lit(n).alias("use")) for t, c, n in uses])
+    used = used.join(asked, "user_id", "left_semi").groupBy("user_id").agg(F.min("use").alias("use"))
+    turn = F.struct("requested_at", "request_id")
+    first = requests.groupBy("user_id").agg(F.min(turn).alias("first"))
+    known = accounts.select("user_id", F.lit(True).alias("known")).distinct()
+    j = requests
+    for other in (known, used, first, count(refresh_tokens, "user_id", "tokens"), count(item_views, "viewer_id", "views")):
+        j = j.join(other, "user_id", "left")
+    reason = (
+        F.when(F.col("known").isNull(), "unknown").when(F.col("use") == 1, "has_listings").when(F.col("use") == 2, "has_orders")
+        .when(F.col("use") == 3, "has_reviews").when(turn != F.col("first"), "unknown")
     )
+    removed = [F.when(reason.isNull(), F.coalesce(n, F.lit(0))).otherwise(0).cast("long") for n in ("tokens", "views")]
+    return j.select("request_id", "user_id", F.when(reason.isNull(), "deleted").otherwise("refused").alias("status"),
+                    reason.alias("reason"), removed[0].alias("tokens_removed"), removed[1].alias("views_anonymised"))
 
 
 def save_items(log: DataFrame, accounts: DataFrame, listings: DataFrame) -> DataFrame:

@@ -30,6 +30,9 @@ HEADER_FIELDS = {
     "destinationCountryCode": "destination_country_code", "accountingCost": "accounting_cost", "status": "status",
 }
 
+# Key of a line whose listing was deleted: it counts in the order's total, but no amendment can name it.
+DELETED_ITEM = "#line:"
+
 _FOLD_SCHEMA = "request_id string, order_id string, status string, reason string, new_total double"
 
 
@@ -100,7 +103,7 @@ def _fold(pdf: pd.DataFrame) -> pd.DataFrame:
         if items is not None:
             for it in items:
                 supplied[it["item_id"]] = (float(it["quantity"] or 0.0), float(it["price"] or 0.0))
-            existing = {i for (o, i) in lines if o == r.order_id}
+            existing = {i for (o, i) in lines if o == r.order_id and not i.startswith(DELETED_ITEM)}
             if existing - set(supplied):
                 out.append((r.request_id, r.order_id, "rejected", "missing_line", None))
                 continue
@@ -147,7 +150,8 @@ def amend_orders(log: DataFrame, order_headers: DataFrame, order_lines: DataFram
     )
     empty = {"request_id": F.lit(None).cast("string"), "seq": F.lit(None).cast("long"),
              "pre": F.lit(None).cast("string"), "items": F.lit(None).cast(req.schema["items"].dataType)}
-    line_rows = order_lines.filter(F.col("item_id").isNotNull()).join(order_comp, "order_id").select(
+    line_key = F.coalesce("item_id", F.concat(F.lit(DELETED_ITEM), "line_id"))
+    line_rows = order_lines.withColumn("item_id", line_key).join(order_comp, "order_id").select(
         "component", F.lit("line").alias("kind"), empty["request_id"].alias("request_id"), empty["seq"].alias("seq"),
         "order_id", empty["pre"].alias("pre"), empty["items"].alias("items"),
         F.lit(None).cast("string").alias("patch"), "item_id", F.col("quantity").cast("double").alias("quantity"),
@@ -212,24 +216,25 @@ def _party(col: str) -> Column:
 
 def orders_to_ubl(placed: DataFrame) -> DataFrame:
     """One UBL Order-2 document per accepted order (from the placed-order rows,
-    which carry the parsed request `v` and `lines`). Lines hold no prices."""
+    which carry the parsed request `v` and `lines`), elements in the order of that
+    document type. Lines hold no prices."""
     acc = placed.filter(F.col("status") == "accepted")
     v = F.col("v")
     doc = F.struct(
         *[F.lit(uri).alias(name) for name, uri in UBL_NAMESPACES.items()],
         F.col("order_id").alias("cbc:ID"),
         F.to_date("ts").cast("string").alias("cbc:IssueDate"),
+        J.string(v, "$.requestedInvoiceCurrencyCode").alias("cbc:RequestedInvoiceCurrencyCode"),
         J.string(v, "$.documentCurrencyCode").alias("cbc:DocumentCurrencyCode"),
         J.string(v, "$.pricingCurrencyCode").alias("cbc:PricingCurrencyCode"),
         J.string(v, "$.taxCurrencyCode").alias("cbc:TaxCurrencyCode"),
-        J.string(v, "$.requestedInvoiceCurrencyCode").alias("cbc:RequestedInvoiceCurrencyCode"),
         F.try_variant_get(v, "$.accountingCost", "string").alias("cbc:AccountingCost"),
         _party("user_id").alias("cac:BuyerCustomerParty"),
         _party("seller").alias("cac:SellerSupplierParty"),
-        F.struct(J.string(v, "$.paymentMethodCode").alias("cbc:PaymentMeansCode")).alias("cac:PaymentMeans"),
         F.struct(F.struct(F.struct(F.struct(J.string(v, "$.destinationCountryCode").alias("cbc:IdentificationCode"))
                                    .alias("cac:Country")).alias("cac:Address")).alias("cac:DeliveryLocation"))
         .alias("cac:Delivery"),
+        F.struct(J.string(v, "$.paymentMethodCode").alias("cbc:PaymentMeansCode")).alias("cac:PaymentMeans"),
         F.transform("lines", lambda x, i: F.struct(F.struct(
             (i + 1).cast("string").alias("cbc:ID"),
             x["quantity"].alias("cbc:Quantity"),

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from souk.operators import accounts as U
 from souk.session import prepare
-from souk.sources.tables import read_table
+from souk.sources.tables import read_table, table_path
 
 SESSION_AS_OF = "2024-12-31"
 
@@ -22,7 +22,12 @@ def register_accounts(spark: SparkSession, root: str) -> DataFrame:
 
 
 def apply_profile_patches(spark: SparkSession, root: str) -> DataFrame:
-    return U.apply_profile_patches(*_t(spark, root, "api_requests", "accounts"))
+    return U.apply_profile_patches(*_t(spark, root, "api_requests", "accounts", "reviews"))
+
+
+def delete_accounts(spark: SparkSession, root: str) -> DataFrame:
+    tables = _t(spark, root, "accounts", "listings", "order_headers", "reviews", "refresh_tokens", "item_views")
+    return U.delete_accounts(spark.read.parquet(table_path(root, "account_deletions")), *tables)
 
 
 def save_items(spark: SparkSession, root: str) -> DataFrame:

@@ -14,8 +14,8 @@ from pyspark.sql import functions as F
 from souk.operators import accounts as U
 from souk.operators import orders as O
 from souk.operators import requestlog as RL
-from souk.plans.accounts import SESSION_AS_OF
-from souk.session import prepare
+from souk.plans.accounts import SESSION_AS_OF, delete_accounts
+from souk.session import prepare, stored
 from souk.sources.schemas import SCHEMAS
 from souk.sources.tables import read_table, write_table
 
@@ -37,8 +37,8 @@ def _replace(base: DataFrame, changed: DataFrame, key: str, cols: list[str]) ->
 
 def apply_account_changes(spark: SparkSession, root: str, target: str) -> dict[str, str]:
     """Sign-ups, profile edits, saved lists and subscription changes into a new accounts table."""
-    log, accounts, listings = _t(spark, root, "api_requests", "accounts", "listings")
-    out = _replace(accounts, U.apply_profile_patches(log, accounts), "user_id", ["user_name", "email", "biography"])
+    log, accounts, listings, reviews = _t(spark, root, "api_requests", "accounts", "listings", "reviews")
+    out = _replace(accounts, U.apply_profile_patches(log, accounts, reviews), "user_id", ["user_name", "email", "biography"])
     out = _replace(out, U.save_items(log, accounts, listings), "user_id", ["saved"])
     out = _replace(out, U.replay_subscriptions(log, accounts), "user_id",
                    ["subscription_tier", "billing_customer_id", "billing_subscription_id"])
@@ -47,6 +47,19 @@ def apply_account_changes(spark: SparkSession, root: str, target: str) -> dict[s
     return {"accounts": write_table(out, target, "accounts")}
 
 
+def apply_account_deletions(spark: SparkSession, root: str, target: str) -> dict[str, str]:
+    """Accounts and sessions without the deleted accounts; their views stay, without a viewer."""
+    accounts, tokens, views = _t(spark, root, "accounts", "refresh_tokens", "item_views")
+    gone = stored(delete_accounts(spark, root).filter("status = 'deleted'").select("user_id").distinct(), "deleted-accounts")
+    cleared = views.join(gone.select(F.col("user_id").alias("viewer_id"), F.lit(True).alias("_gone")), "viewer_id", "left").withColumn(
+        "viewer_id", F.when(F.col("_gone").isNull(), F.col("viewer_id")))
+    return {
+        "accounts": write_table(accounts.join(gone, "user_id", "left_anti").select(accounts.columns), target, "accounts"),
+        "refresh_tokens": write_table(tokens.join(gone, "user_id", "left_anti").select(tokens.columns), target, "refresh_tokens"),
+        "item_views": write_table(cleared.select(views.columns), target, "item_views"),
+    }
+
+
 def apply_session_retention(spark: SparkSession, root: str, target: str, as_of: str = SESSION_AS_OF) -> dict[str, str]:
     """Refresh tokens after logouts and reuse audits, without expired rows."""
     tokens, log = _t(spark, root, "refresh_tokens", "api_requests")

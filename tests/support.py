@@ -18,7 +18,7 @@ def data_root(sf: str = "sf0.01") -> str:
 def duck(root: str) -> duckdb.DuckDBPyConnection:
     con = duckdb.connect()
     con.execute("SET TimeZone = 'UTC'")
-    for name in MARKETPLACE_TABLES:
+    for name in [*MARKETPLACE_TABLES, "account_deletions"]:
         path = os.path.join(root, f"{name}.parquet")
         if os.path.exists(path):
             con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{path}')")

@@ -7,9 +7,16 @@ from datetime import datetime
 from pyspark.sql import functions as F
 
 from souk.functions import json as J
+from souk.operators.accounts import apply_profile_patches
 from souk.operators.allocation import _components, allocate
+from souk.operators.amendments import amend_orders
 from souk.operators.carts import voucher_in_force
 from souk.operators.listings import ingest_listings
+from souk.operators.orders import OTHER_PAYMENT_RATE, TAX_DIVISOR
+from souk.plans.accounts import delete_accounts
+from souk.plans.apply import apply_account_deletions
+from souk.sources.tables import read_table
+from support import data_root
 
 
 def test_long_chain_of_orders_is_one_group(spark):
@@ -47,3 +54,50 @@ def test_huge_numbers_refuse_their_row_only(spark):
     log = v.select(F.concat(F.lit("r"), "seq").alias("request_id"), "seq", at.alias("ts"), at.alias("logged_at"), F.lit("u").alias("user_id"),
                    F.lit("POST").alias("method"), F.lit("/items").alias("route"), F.lit(None).cast("string").alias("path_id"), "body")
     assert [r["quantity_available"] for r in ingest_listings(log).collect()] == [3]
+
+
+def _log(spark, route, method, rows):
+    """Requests (seq, user, path id, body) of one route; request ids follow seq."""
+    made = spark.createDataFrame(rows, "seq bigint, user_id string, path_id string, body string")
+    at = F.lit("2024-01-01").cast("timestamp")
+    return made.select(F.concat(F.lit("r"), "seq").alias("request_id"), "seq", at.alias("ts"), at.alias("logged_at"), "user_id",
+                       F.lit(method).alias("method"), F.lit(route).alias("route"), "path_id", "body")
+
+
+def test_profile_edits_see_earlier_ones(spark):
+    fields = "user_id string, user_name string, email string, biography string"
+    people = spark.createDataFrame([("a", "Ann", "a@x", None), ("b", "Bo", "b@x", "old"), ("c", "Cy", "c@x", None), ("d", "Di", "d@x", None)], fields)
+    reviews = spark.createDataFrame([("Cy",)], "user_name string")
+    log = _log(spark, "/profile", "PATCH", [
+        (1, "a", None, '{"email": "new@x"}'), (2, "b", None, '{"email": "new@x", "biography": "lost"}'),  # taken just before
+        (3, "b", None, '{"email": "a@x"}'),  # free since the first edit
+        (4, "c", None, '{"user_name": "Other"}'), (5, "c", None, '{"user_name": "Cy", "biography": "hi"}'),  # named on a review
+        (6, "d", None, '{"biography": "x"}'), (7, "d", None, '{"biography": null}'), (8, "d", None, '{"email": null}'), (9, "d", None, "{")])
+    got = {r["user_id"]: tuple(r)[1:] for r in apply_profile_patches(log, people, reviews).collect()}
+    assert got == {"a": ("Ann", "new@x", None, ["email"]), "b": ("Bo", "a@x", "old", ["email"]),
+                   "c": ("Cy", "c@x", "hi", ["biography"]), "d": ("Di", "d@x", None, [])}
+
+
+def test_amended_totals_count_lines_of_deleted_listings(spark):
+    headers = spark.createDataFrame([("o", "buyer", "seller", 130.0, None, None)],
+                                    "order_id string, buyer_id string, seller_id string, total_order_item_cost double, accounting_cost double, payment_method_code string")
+    lines = spark.createDataFrame([("l1", "o", "i", 1, 30.0), ("l2", "o", None, 1, 100.0)],
+                                  "line_id string, order_id string, item_id string, quantity int, price_at_purchase double")
+    listings = spark.createDataFrame([("i", 2)], "item_id string, quantity_available int")
+    body = '{"items": [{"itemId": "i", "quantity": %d, "priceAtPurchase": 30}]}'
+    log = _log(spark, "/orders/{orderId}", "PUT", [(1, "buyer", "o", body % 3), (2, "buyer", "o", body % 4), (3, "buyer", "o", '{"items": []}')])
+    got = {r["request_id"]: r for r in amend_orders(log, headers, lines, listings).collect()}
+    items = 3 * 30 + 100
+    assert got["r1"]["new_total"] == items + items / TAX_DIVISOR + items * OTHER_PAYMENT_RATE
+    assert [got[r]["reason"] for r in ("r1", "r2", "r3")] == [None, "out_of_stock", "missing_line"]
+
+
+def test_deleted_accounts_leave_their_views(spark, tmp_path):
+    root = data_root("sf0.01")
+    written = apply_account_deletions(spark, root, str(tmp_path))
+    outcome = delete_accounts(spark, root).agg(F.sum("tokens_removed"), F.sum("views_anonymised"), F.count_if(F.col("status") == "deleted")).first()
+    before, after = {n: read_table(spark, root, n) for n in written}, {n: spark.read.parquet(path) for n, path in written.items()}
+    assert before["refresh_tokens"].count() - after["refresh_tokens"].count() == outcome[0]
+    assert before["item_views"].count() == after["item_views"].count()
+    assert after["item_views"].filter("viewer_id IS NULL").count() - before["item_views"].filter("viewer_id IS NULL").count() == outcome[1]
+    assert before["accounts"].count() - after["accounts"].count() == outcome[2] > 0
