@@ -90,3 +90,9 @@ NOT_NULL: dict[str, list[str]] = {
 }
 
 MARKETPLACE_TABLES = list(SCHEMAS)
+
+# What other services send; not part of the marketplace's own database.
+SCHEMAS |= {
+    "draft_texts": _schema(("request_id", S), ("extraction", S), ("enrichment", S)),
+    "price_quotes": _schema(("request_id", S), ("price_low", T.DoubleType()), ("price_high", T.DoubleType())),
+}
