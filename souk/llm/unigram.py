@@ -15,6 +15,7 @@ from itertools import chain
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -99,7 +100,7 @@ class Unigram:
                 self.text_of[i] = bytes([int(piece[3:-1], 16)])
             elif kind in (NORMAL, USER_DEFINED):
                 self.text_of[i] = piece.replace(MARK, " ").encode()
-        self.known: dict[str, bytes] = {}
+        self.known: dict[str, bytes] = {}  # by the word without the marker that begins it
 
     def solve(self, words: list[str]) -> list[bytes]:
         """int32 ids of each word's best pieces."""
@@ -184,14 +185,14 @@ class Unigram:
         split = []
         for text in texts:
             if "  " in text or MARK in text or text[:1] == " " or text[-1:] == " ":
-                split.append(_WORD.findall(MARK + text.replace(" ", MARK)))
+                split.append([w[1:] for w in _WORD.findall(MARK + text.replace(" ", MARK))])
             else:
-                split.append([MARK + w for w in text.split(" ")] if text else [])
+                split.append(text.split(" ") if text else [])
         words = list(chain.from_iterable(split))
         ids = list(map(known.get, words))
         unseen = [i for i, found in enumerate(ids) if found is None]
         new = list({words[i] for i in unseen})
-        known.update(zip(new, self.solve(new), strict=True))
+        known.update(zip(new, self.solve([MARK + w for w in new]), strict=True))
         for i in unseen:
             ids[i] = known[words[i]]
         out, start = [], 0
@@ -200,9 +201,20 @@ class Unigram:
             start += len(own)
         return out
 
-    def decode(self, ids: list[int]) -> str:
-        text = b"".join(map(self.text_of.__getitem__, ids))
-        return text.removeprefix(b" ").decode("utf-8", "replace")
+    def decode(self, ids: pa.ListArray) -> pa.Array:
+        """The text of each list of ids; NULL counts as empty."""
+        # The marker that begins a text is not part of it: first pieces are taken from the second half.
+        pieces = pa.array(self.text_of + [t.removeprefix(b" ") for t in self.text_of], pa.large_binary())
+        lengths = ids.value_lengths().fill_null(0).to_numpy(zero_copy_only=False)
+        ends = np.cumsum(lengths)
+        flat = ids.flatten().to_numpy().copy()
+        flat[(ends - lengths)[lengths > 0]] += len(self.text_of)
+        found = pa.LargeListArray.from_arrays(pa.array([0, *ends.tolist()], pa.int64()), pieces.take(pa.array(flat)))
+        texts = pc.binary_join(found, pa.scalar(b"", pa.large_binary()))
+        try:
+            return texts.cast(pa.string())
+        except pa.ArrowInvalid:  # some bytes are no valid UTF-8
+            return pa.array([t.decode("utf-8", "replace") for t in texts.to_pylist()], pa.string())
 
 
 @cache
@@ -239,10 +251,7 @@ def decode(encoded: DataFrame, model: bytes) -> DataFrame:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         unigram = shipped.value
         for batch in batches:
-            ids = batch.column("ids")
-            flat, ends = ids.flatten().to_numpy().tolist(), np.cumsum(ids.value_lengths().fill_null(0).to_numpy()).tolist()
-            texts = [unigram.decode(flat[a:b]) for a, b in zip([0, *ends], ends)]
             yield pa.RecordBatch.from_arrays(
-                [batch.column("doc_id"), batch.column("ids"), pa.array(texts, pa.string())], ["doc_id", "ids", "text"])
+                [batch.column("doc_id"), batch.column("ids"), unigram.decode(batch.column("ids"))], ["doc_id", "ids", "text"])
 
     return encoded.select("doc_id", "ids").mapInArrow(run, "doc_id bigint, ids array<int>, text string")
