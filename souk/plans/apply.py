@@ -11,10 +11,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from souk.functions import json as J
+from souk.functions.ids import derived_id
 from souk.operators import accounts as U
+from souk.operators import listings as LS
 from souk.operators import orders as O
 from souk.operators import requestlog as RL
 from souk.plans.accounts import SESSION_AS_OF, delete_accounts
+from souk.plans.carts import redeem_vouchers
 from souk.session import prepare, stored
 from souk.sources.schemas import SCHEMAS
 from souk.sources.tables import read_table, write_table
@@ -135,3 +139,81 @@ def apply_tag_changes(spark: SparkSession, root: str, target: str) -> dict[str,
         "listing_tags": write_table(final.join(tag_ids, "tag_name").select("tag_id", "item_id").distinct(),
                                     target, "listing_tags"),
     }
+
+
+def _typed(df: DataFrame, name: str) -> DataFrame:
+    """The declared columns of table `name`; those that `df` lacks are NULL."""
+    return df.select(*[(F.col(f.name) if f.name in df.columns else F.lit(None)).cast(f.dataType).alias(f.name)
+                       for f in SCHEMAS[name].fields])
+
+
+def apply_listing_edits(spark: SparkSession, root: str, target: str) -> dict[str, str]:
+    """Listings after the logged edits, and categories with the names that edits brought in."""
+    log, listings, categories = _t(spark, root, "api_requests", "listings", "categories")
+    edited = stored(LS.apply_item_patches(log, listings, categories), "edited-listings")
+    named = LS.extend(categories, "category_id", "category_name", edited.select(F.col("category_name").alias("name")), "category")
+    named = named.select(F.col("id").alias("category_id"), F.col("name").alias("category_name"))
+    changed = edited.join(named, "category_name", "left")
+    fields = ["item_name", "price", "quantity_available", "description", "category_id", "last_updated"]
+    return {
+        "listings": write_table(_typed(_replace(listings, changed, "item_id", fields), "listings"), target, "listings"),
+        "categories": write_table(named, target, "categories"),
+    }
+
+
+def apply_published_drafts(spark: SparkSession, root: str, target: str) -> dict[str, str]:
+    """Published drafts appended to the listings, with their tag links. Drafts without a title, or with a
+    price or stock too large to store, stay out."""
+    log, listings, links, categories, tags = _t(spark, root, "api_requests", "listings", "listing_tags", "categories", "tags")
+    drafts = LS.draft_requests(log, categories, tags).filter("status = 'published' and title is not null")
+    new = stored(drafts.select(
+        derived_id("draft", F.col("request_id")).alias("item_id"), "seller_id", F.col("title").alias("item_name"), "description",
+        F.col("price").try_cast("decimal(18,6)").alias("price"), F.col("quantity_available").try_cast("int").alias("quantity_available"),
+        "category_id", "tag_ids", F.col("ts").alias("created_at"), F.col("ts").alias("last_updated"),
+    ).filter("price is not null and quantity_available >= 0"), "published-drafts")
+    new = new.join(listings.select("item_id"), "item_id", "left_anti")  # published by an earlier run
+    return {
+        "listings": write_table(listings.unionByName(_typed(new, "listings")), target, "listings"),
+        "listing_tags": write_table(links.unionByName(new.select(F.explode("tag_ids").alias("tag_id"), "item_id")), target, "listing_tags"),
+    }
+
+
+def apply_direct_orders(spark: SparkSession, root: str, target: str) -> dict[str, str]:
+    """Accepted direct orders appended as headers and lines, their quantities taken from stock, and refused
+    requests with their reason."""
+    log, listings, headers, lines = _t(spark, root, "api_requests", "listings", "order_headers", "order_lines")
+    v = F.col("v")
+    cost = O.totals(O.items_total(F.col("lines")), J.string(v, "$.paymentMethodCode"), J.number(v, "$.accountingCost"))
+    placed = stored(O.place_direct_orders(log, listings).select(
+        "request_id", "seq", "status", "reason", "order_id", F.concat(F.lit("order-"), "order_id").alias("order_name"),
+        F.col("user_id").alias("buyer_id"), F.col("seller").alias("seller_id"), F.to_date("ts").alias("issue_date"),
+        F.col("ts").alias("created_at"), "lines",
+        *[J.string(v, f"$.{key}").alias(column) for key, column in {
+            "documentCurrencyCode": "document_currency_code", "pricingCurrencyCode": "pricing_currency_code",
+            "taxCurrencyCode": "tax_currency_code", "requestedInvoiceCurrencyCode": "requested_invoice_currency_code",
+            "paymentMethodCode": "payment_method_code", "destinationCountryCode": "destination_country_code"}.items()],
+        cost["items"].alias("total_order_item_cost"), cost["tax"].alias("total_tax_cost"),
+        cost["payment"].alias("payment_method_cost"), cost["accounting"].alias("accounting_cost"), "total_cost",
+    ), "placed-orders")
+    accepted = placed.filter("status = 'accepted'")
+    new_lines = accepted.select("order_id", F.explode("lines").alias("l")).select(
+        derived_id("line", F.col("order_id"), F.col("l.item_id")).alias("line_id"), "order_id", "l.item_id", "l.quantity",
+        F.lit(0).alias("tax_percent_per"), F.lit(10).alias("tax_percent_total"), F.col("l.price").alias("price_at_purchase"))
+    taken = new_lines.groupBy("item_id").agg(F.sum("quantity").alias("_taken"))
+    left = listings.join(taken, "item_id", "left").withColumn(
+        "quantity_available", F.col("quantity_available") - F.coalesce("_taken", F.lit(0)))
+    new_headers = accepted.withColumn("status", F.lit("pending"))
+    refused = placed.filter("status = 'rejected'").select("request_id", "seq", "reason")
+    return {
+        "order_headers": write_table(headers.unionByName(_typed(new_headers, "order_headers")), target, "order_headers"),
+        "order_lines": write_table(lines.unionByName(_typed(new_lines, "order_lines")), target, "order_lines"),
+        "listings": write_table(_typed(left, "listings"), target, "listings"),
+        "order_request_quarantine": write_table(refused, target, "order_request_quarantine"),
+    }
+
+
+def apply_voucher_uses(spark: SparkSession, root: str, target: str) -> dict[str, str]:
+    """Vouchers with the uses that accepted direct orders add."""
+    (vouchers,) = _t(spark, root, "vouchers")
+    changed = _replace(vouchers, redeem_vouchers(spark, root), "voucher_id", ["times_used"])
+    return {"vouchers": write_table(_typed(changed, "vouchers"), target, "vouchers")}

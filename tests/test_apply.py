@@ -59,3 +59,37 @@ def test_tag_changes_are_idempotent(spark, tmp_path):
     a = {tuple(r) for r in spark.read.parquet(first["listing_tags"]).collect()}
     b = {tuple(r) for r in spark.read.parquet(second["listing_tags"]).collect()}
     assert a == b
+
+
+def test_orders_move_stock_into_lines(spark, tmp_path):
+    root = data_root("sf0.01")
+    first = apply.apply_direct_orders(spark, root, str(tmp_path / "once"))
+    again = apply.apply_direct_orders(spark, root, str(tmp_path / "twice"))
+    for name in ("order_headers", "order_lines", "listings"):
+        a, b = spark.read.parquet(first[name]), spark.read.parquet(again[name])
+        assert a.exceptAll(b).isEmpty() and b.exceptAll(a).isEmpty()
+
+    def units(listings, lines):
+        return (spark.read.parquet(listings).agg({"quantity_available": "sum"}).first()[0]
+                + spark.read.parquet(lines).agg({"quantity": "sum"}).first()[0])
+
+    stored = [os.path.join(root, f"{name}.parquet") for name in ("listings", "order_lines", "order_headers")]
+    assert units(first["listings"], first["order_lines"]) == units(*stored[:2])
+    headers = spark.read.parquet(first["order_headers"])
+    new = headers.join(spark.read.parquet(stored[2]), "order_id", "left_anti")
+    assert new.count() > 0 and new.filter("status != 'pending' or order_name != concat('order-', order_id)").isEmpty()
+    assert spark.read.parquet(first["listings"]).filter("quantity_available < 0").isEmpty()
+
+
+def test_edits_drafts_and_vouchers_are_written(spark, tmp_path):
+    root = data_root("sf0.01")
+    before = _violations(spark, root)
+    edits = apply.apply_listing_edits(spark, root, str(tmp_path / "edits"))
+    drafts = apply.apply_published_drafts(spark, root, str(tmp_path / "drafts"))
+    vouchers = apply.apply_voucher_uses(spark, root, str(tmp_path / "vouchers"))
+    for n, written in enumerate((edits, drafts, vouchers)):
+        view = str(tmp_path / f"view{n}")
+        _overlay(root, written, view)
+        assert _violations(spark, view) <= before
+    old = spark.read.parquet(os.path.join(root, "listings.parquet"))
+    assert spark.read.parquet(edits["listings"]).count() == old.count() < spark.read.parquet(drafts["listings"]).count()
