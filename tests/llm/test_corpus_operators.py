@@ -159,6 +159,20 @@ def test_token_files(docs, spark, tokenizers_folder):
     assert token_counts.document_tokens(empty, ranks, work_dir(spark, "tokens")).collect() == []
 
 
+def test_token_counts_when_the_table_is_split_anew(docs, spark, tokenizers_folder):
+    table = stored(docs.withColumn("doc_id", F.when(F.col("doc_id") != 3, F.col("doc_id"))).coalesce(1), "docs")
+    ranks = queries.byte_ranks(tokenizers_folder / "byte_bpe_50k.tiktoken")
+    counted = token_counts.document_tokens(table, ranks, work_dir(spark, "tokens"), 7)
+    usual = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "1000")
+    try:
+        got = {r["doc_id"]: r["n_tokens"] for r in counted.collect()}
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", usual)
+    encoder = token_counts._encoder(ranks)
+    assert got == {None if i == 3 else i: len(encoder.encode_ordinary(t or "")) for i, t in enumerate(_texts())}
+
+
 def test_blocks_are_joined(docs, spark, tokenizers_folder):
     ranks, folder = queries.byte_ranks(tokenizers_folder / "byte_bpe_50k.tiktoken"), work_dir(spark, "tokens")
     token_counts.write_token_files(stored(docs, "docs"), ranks, folder)
