@@ -20,6 +20,7 @@ SYMBOLS = "#*$%&|<>"
 WINDOW = 5
 LEAST_WORDS = 10
 MOST_REPEATED = 20  # percent of the words
+MOST_SYMBOLS = 10  # for every hundred words
 #: A host is refused if its failure rate, after shrinking, is above this.
 WORST_RATE = 0.5
 #: The prior counts as at least so many documents, so that a few bad ones don't condemn a small host.
@@ -84,14 +85,19 @@ def base_failed() -> Column:
     return (F.col("n_words") < LEAST_WORDS) | (F.col("n_repeat_words") * 100 > F.col("n_words") * MOST_REPEATED)
 
 
-def refused_hosts(judged: DataFrame, host: str, worst_rate: float = WORST_RATE) -> DataFrame:
-    """Hosts to refuse, with their shrunk failure rate. `judged` has the host and base_failed.
+def failed() -> Column:
+    """The base rules, or more symbols than prose has. Repeated lines are no failure: good texts have them as often as bad ones."""
+    return F.col("base_failed") | (F.col("n_symbols") * 100 > F.col("n_words") * MOST_SYMBOLS)
+
+
+def refused_hosts(judged: DataFrame, host: str, worst_rate: float = WORST_RATE, failure: str | Column = "base_failed") -> DataFrame:
+    """Hosts to refuse, with their shrunk failure rate. `judged` has the host and what `failure` reads.
 
     The prior is the beta distribution with the mean and variance of the hosts' own rates.
     Rows without a host count for none.
     """
     hosts = judged.filter(F.col(host).isNotNull()).groupBy(host).agg(
-        F.count(F.lit(1)).alias("documents"), F.count_if("base_failed").alias("failures"))
+        F.count(F.lit(1)).alias("documents"), F.count_if(failure).alias("failures"))
     rate = F.col("failures") / F.col("documents")
     prior = hosts.agg(F.avg(rate).alias("mean"), F.var_pop(rate).alias("variance")).select(
         "mean",
@@ -107,11 +113,11 @@ def judge(docs: DataFrame, host: str = "source", text: str = "text", keep_text:
           worst_rate: float = WORST_RATE) -> DataFrame:
     """Columns of `docs` (the text only if asked for) with MEASURES, base_failed and kept.
 
-    Columns of those names are replaced. One row for each row of `docs`.
+    Kept are texts that haven't failed, from hosts that aren't refused. Columns of those names are replaced. One row for each row of `docs`.
     """
     measured = docs.drop(*MEASURES, "base_failed", "kept").withColumn("_measures", measures(F.col(text)))
     measured = measured.select("*", "_measures.*").drop("_measures", *([] if keep_text else [text]))
     judged = stored(measured.withColumn("base_failed", base_failed()), "measured-documents")
-    hosts = stored(refused_hosts(judged, host, worst_rate).select(F.col(host).alias("_host")), "refused-hosts")
+    hosts = stored(refused_hosts(judged, host, worst_rate, failed()).select(F.col(host).alias("_host")), "refused-hosts")
     return judged.join(hosts, judged[host] == hosts["_host"], "left").withColumn(
-        "kept", ~F.col("base_failed") & F.col("_host").isNull()).drop("_host")
+        "kept", ~failed() & F.col("_host").isNull()).drop("_host")

@@ -55,6 +55,17 @@ def test_bad_host_takes_its_documents(spark):
     assert [r["source"] for r in quality.refused_hosts(judged, "source").collect()] == ["bad"]
 
 
+def test_symbols_fail_texts_and_hosts(spark):
+    # Made-up texts: plain words, the same with symbols after each, and with one symbol among ten or eleven words.
+    words = [f"word{i}" for i in range(20)]
+    plain, noisy = " ".join(words), "### ".join(words)
+    rows = [(f"h{h}", plain, True) for h in range(20) for _ in range(5)]
+    rows += [("h0", noisy, False), ("h1", " ".join(words[:10]) + "$", True), ("h2", " ".join(words[:10]) + "$|", False)]
+    rows += [("noise", noisy, False)] * 60 + [("noise", plain, False)]
+    judged = quality.judge(spark.createDataFrame(rows, "source string, text string, want boolean"))
+    assert judged.filter("kept != want or base_failed").count() == 0
+
+
 def test_shards_hold_equal_texts_together(docs):
     rows = shards.shard_documents(docs, 4).collect()
     assert sorted(r["doc_id"] for r in rows) == list(range(len(_texts())))
