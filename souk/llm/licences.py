@@ -8,6 +8,8 @@ steps are column expressions.
 
 from __future__ import annotations
 
+import re
+from itertools import product
 from pathlib import Path
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -21,9 +23,54 @@ SPELLINGS = {
     "non infringement": "noninfringement", "organisation": "organization",
     "merchantibility": "merchantability", "favour": "favor", "https": "http",
 }
-_COPYRIGHT = (r"(?m)^[^\w\n]*(copyright\b|\(c\)|©)[^\n]*$"
+#: Words after "copyright" or "(c)" where a line of the licence's own terms happens to begin with it.
+_TERMS = (r"copyright\s+(?:(?:holders?|owners?)\b(?!:)|(?:and|are|disclaimer|doctrines|if|interest|laws?|licen[sc]e|notices?|on|or|ownership"
+          r"|permission|resulting|statements?|treaty|the (?:software|library))\b)|copyright,|copyright[^\w\n]*$"
+          r"|\(c\)\s+(?:you must|under no|the disclaimer|representations)\b")
+_COPYRIGHT = (rf"(?m)^[^\w\n]*(?!{_TERMS})(copyright\b|\(c\)|©)[^\n]*$"
               r"|^[^\w\n]*all rights reserved[^\w\n]*$")
 FOLDER = Path(__file__).with_name("licence_texts")
+#: Titles that stand above a text, or are left out.
+TITLES = {
+    "MIT": ["MIT License", "The MIT License", "MIT License (MIT)", "The MIT License (MIT)", "MIT", "Expat License"],
+    "ISC": ["ISC License", "The ISC License", "ISC License (ISC)", "The ISC License (ISC)", "ISC"],
+    "BSD-2-Clause": ["BSD 2-Clause License", "The BSD 2-Clause License", "The 2-Clause BSD License", "BSD 2-Clause \"Simplified\" License",
+                     "Simplified BSD License", "BSD-2-Clause", "BSD License", "The BSD License"],
+    "BSD-3-Clause": ["BSD 3-Clause License", "The BSD 3-Clause License", "The 3-Clause BSD License", "BSD 3-Clause \"New\" or \"Revised\" License",
+                     "New BSD License", "Revised BSD License", "Modified BSD License", "BSD-3-Clause", "BSD License", "The BSD License"],
+    "CC0-1.0": ["Creative Commons Legal Code"],
+    "MPL-2.0": ["Mozilla Public License Version 2.0"],
+    "Unlicense": ["The Unlicense", "Unlicense"],
+}
+#: What notices call a licence. Names that leave the version open are none.
+NAMES = {
+    "MIT": ["MIT License", "MIT"],
+    "ISC": ["ISC License", "ISC"],
+    "BSD-2-Clause": ["BSD 2-Clause License", "2-Clause BSD License", "Simplified BSD License", "BSD 2-Clause"],
+    "BSD-3-Clause": ["BSD 3-Clause License", "3-Clause BSD License", "New BSD License", "Modified BSD License", "BSD 3-Clause"],
+    "Apache-2.0": ["Apache License, Version 2.0", "Apache License 2.0", "Apache License v2.0", "Apache 2.0 License", "Apache 2.0"],
+    "MPL-2.0": ["Mozilla Public License, Version 2.0", "Mozilla Public License 2.0", "Mozilla Public License, v. 2.0", "MPL 2.0"],
+    "CC0-1.0": ["CC0 1.0 Universal", "CC0 1.0", "CC0"],
+    "Unlicense": ["Unlicense"],
+} | {f"{short}-{v}-{which}": [f"{name}{end}" for name in (
+        f"GNU {kind}General Public License, version {v.removesuffix('.0')}", f"GNU {kind}General Public License version {v}",
+        f"GNU {kind}General Public License v{v}", f"GNU {kind}General Public License v{v.removesuffix('.0')}",
+        f"GNU {short} v{v.removesuffix('.0')}", f"{short}v{v.removesuffix('.0')}", f"{short} v{v.removesuffix('.0')}", f"{short} {v}")
+        for end in ends]
+     for short, kind, v in (("GPL", "", "2.0"), ("GPL", "", "3.0"), ("LGPL", "Lesser ", "2.1"), ("LGPL", "Lesser ", "3.0"), ("AGPL", "Affero ", "3.0"))
+     for which, ends in (("only", ["", " only"]), ("or-later", [" or later", " or any later version"]))
+} | {f"CC-{code}-4.0": [f"CC {code} 4.0", f"Creative Commons {name} 4.0 International License", f"Creative Commons {name} 4.0"]
+     for code, name in (("BY", "Attribution"), ("BY-SA", "Attribution-ShareAlike"), ("BY-NC", "Attribution-NonCommercial"),
+                        ("BY-ND", "Attribution-NoDerivatives"), ("BY-NC-SA", "Attribution-NonCommercial-ShareAlike"),
+                        ("BY-NC-ND", "Attribution-NonCommercial-NoDerivatives"))}
+SUBJECTS = ["", *(f"This {what} is " for what in ("work", "project", "software", "program", "code", "library", "package", "file"))]
+#: Whole sentences that licences ask for in each file, and the first line of such a notice.
+SENTENCES = [
+    ("Apache-2.0", 'Licensed under the Apache License, Version 2.0 (the "License");'),
+    ("MPL-2.0", "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0."),
+]
+#: Addresses of the Free Software Foundation in editions of its older licences.
+ADDRESSES = [r"51 Franklin Street, Fifth Floor, Boston, MA\s+02110-1301,?\s+USA", "59 Temple Place, Suite 330, Boston, MA 02111-1307 USA"]
 
 
 def canonical(text: Column) -> Column:
@@ -42,9 +89,34 @@ def digest(text: Column) -> Column:
     return F.coalesce(F.sha2(canonical(text), 256), F.lit(""))
 
 
+def editions(licence: str, text: str) -> set[str]:
+    """The text as it is found: under each of its titles or none, with or without numbered clauses, the older
+    address, and the advice on how to apply it that follows its terms."""
+    titles = TITLES.get(licence, [])
+    first, _, rest = text.lstrip().partition("\n")
+    bodies = {re.sub(r"^=+\n", "", rest) if first.strip() in titles else text}
+    if licence.startswith("BSD"):
+        bodies |= {re.sub(r"(?m)^\s*\d\. ", "", b) for b in bodies}
+    bodies |= {re.sub(ADDRESSES[0], ADDRESSES[1], b) for b in bodies}
+    for b in list(bodies):
+        terms, end, _ = b.partition("END OF TERMS AND CONDITIONS")
+        bodies |= {terms, terms + end}
+    return bodies | {f"{title}\n\n{b}" for title, b in product(titles, bodies)}
+
+
+def notices() -> list[tuple[str, str]]:
+    """(licence, sentence) of the usual ways to name a licence on one line."""
+    made = [(licence, f"{subject}{verb} under {terms}{name}")
+            for licence, names in NAMES.items() for name in names for subject in SUBJECTS
+            for verb in ("licensed", "released", "distributed", "available") for terms in ("", "the ", "the terms of the ")]
+    made += [(licence, f"License: {name}") for licence, names in NAMES.items() for name in names]
+    return made + [(licence, f"SPDX-License-Identifier: {licence}") for licence in NAMES] + SENTENCES
+
+
 def known_licences(spark: SparkSession) -> DataFrame:
-    """(licence, text) of the licence texts and notices that come with the library."""
-    rows = [(p.name.removesuffix(".txt").split("~")[0], p.read_text("utf-8")) for p in sorted(FOLDER.glob("*.txt"))]
+    """(licence, text) of the licence texts, in their usual editions, and notices that the library knows."""
+    texts = [(p.name.removesuffix(".txt").split("~")[0], p.read_text("utf-8")) for p in sorted(FOLDER.glob("*.txt"))]
+    rows = [(licence, edition) for licence, text in texts for edition in sorted(editions(licence, text))] + notices()
     return spark.createDataFrame(rows, "licence string, text string")
 
 

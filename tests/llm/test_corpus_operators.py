@@ -7,6 +7,7 @@ from __future__ import annotations
 
 import random
 import re
+import textwrap
 from collections import Counter, defaultdict
 
 import numpy as np
@@ -214,6 +215,30 @@ def test_licences(spark):
     assert sorted((r["doc_id"], r["line"], r["licence"]) for r in found.collect()) == [(1, 0, "MIT"), (2, 2, "MIT")]
 
 
+def test_common_licences_in_any_layout(spark):
+    want, rows = {}, []
+
+    def add(licence, text):
+        want[len(rows)] = licence
+        rows.append((len(rows), text))
+
+    for name in ("MIT", "ISC", "BSD-2-Clause", "BSD-3-Clause", "Apache-2.0", "GPL-2.0-only", "GPL-3.0-only", "LGPL-2.1-only", "LGPL-3.0-only",
+                 "MPL-2.0", "CC0-1.0", "CC-BY-SA-4.0", "Unlicense"):
+        text = (licences.FOLDER / f"{name}.txt").read_text("utf-8")
+        add(name, text)
+        if name in ("MIT", "ISC", "BSD-2-Clause", "BSD-3-Clause", "Apache-2.0"):
+            for width in range(50, 100, 3):
+                add(name, "\n\n".join(textwrap.fill(p, width) if "opyright (c)" not in p else p for p in re.split(r"\n\s*\n", text)))
+    mit = (licences.FOLDER / "MIT.txt").read_text("utf-8").partition("\n")[2]
+    add("MIT", "The MIT License (MIT)\n" + mit)
+    add("MIT", mit)
+    for licence, line in (("MIT", "Licensed under the MIT License"), ("GPL-3.0-or-later", "SPDX-License-Identifier: GPL-3.0-or-later"),
+                          ("MPL-2.0", "This project is licensed under the terms of the Mozilla Public License 2.0.")):
+        add(licence, line)
+    found = licences.find_licences(spark.createDataFrame(rows, "doc_id bigint, text string"), licences.known_licences(spark))
+    assert {r["doc_id"]: r["licence"] for r in found.filter("line = 0").collect()} == want
+
+
 def test_toxicity_on_held_out_texts(spark):
     prepare(spark)
     rnd = random.Random(1)
