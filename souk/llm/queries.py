@@ -9,6 +9,7 @@ from pathlib import Path
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from souk.llm import hard_negatives as negatives
 from souk.llm import licences, packing, quality, shards, simhash, token_counts, topk, toxicity, unigram, url_filter
 from souk.session import prepare, work_dir
 
@@ -98,3 +99,11 @@ def document_toxicity(spark: SparkSession, folder: str) -> DataFrame:
     model = toxicity_model(docs, table(spark, folder, "labels"))
     return model.score(docs).select("doc_id", F.coalesce(held_out(F.col("doc_id")), F.lit(False)).alias("held_out"),
                                     "score", "predicted")
+
+
+def mined_negatives(embeddings: DataFrame) -> DataFrame:
+    """Hard negatives of every hundredth vector: rows of other labels that score 80 to 100% of a positive's score."""
+    labelled = embeddings.filter("label is not null").select("vec_id", "label", "embedding")
+    scaled = topk.scaled_vectors(labelled, "vec_id", "embedding", 256, "label")
+    mined = negatives.hard_negatives(scaled, scaled.filter(F.col("id") % 100 == 0))
+    return mined.withColumn("rank", F.col("rank").cast("int"))

@@ -28,14 +28,15 @@ RING = 512
 QUERY_BLOCK = 8192
 
 
-def scaled_vectors(vectors: DataFrame, id_column: str, vector_column: str, scale: int) -> DataFrame:
-    """(id, v) with floor(scale * x) of each component. Rows without id or vector, or with a NULL or
-    non-finite component, are left out; repeated rows count once."""
+def scaled_vectors(vectors: DataFrame, id_column: str, vector_column: str, scale: int, *kept: str) -> DataFrame:
+    """(id, v, kept columns) with floor(scale * x) of each component. Rows without id or vector, or with a NULL
+    or non-finite component, are left out; repeated rows count once."""
     bad = F.exists("v", lambda x: x.isNull() | F.isnan(x) | (F.abs(x) == float("inf")))
     return (
-        vectors.select(F.col(id_column).cast("long").alias("id"), F.col(vector_column).cast("array<double>").alias("v"))
+        vectors.select(F.col(id_column).cast("long").alias("id"), F.col(vector_column).cast("array<double>").alias("v"),
+                       *kept)
         .filter(F.col("id").isNotNull() & F.col("v").isNotNull() & ~bad)
-        .select("id", F.transform("v", lambda x: F.floor(x * scale).cast("long")).alias("v"))
+        .select("id", F.transform("v", lambda x: F.floor(x * scale).cast("long")).alias("v"), *kept)
         .distinct()
     )
 
