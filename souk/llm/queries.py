@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from souk.llm import hard_negatives as negatives
-from souk.llm import licences, packing, quality, shards, simhash, token_counts, topk, toxicity, unigram, url_filter
+from souk.llm import collocations, licences, packing, quality, shards, simhash, token_counts, topk, toxicity, unigram, url_filter
 from souk.session import prepare, work_dir
 
 URL_RULES = [("allow", "org/"), ("block", "example.org/es/"), ("block", "example.org/en/1"),
@@ -107,3 +107,8 @@ def mined_negatives(embeddings: DataFrame) -> DataFrame:
     scaled = topk.scaled_vectors(labelled, "vec_id", "embedding", 256, "label")
     mined = negatives.hard_negatives(scaled, scaled.filter(F.col("id") % 100 == 0))
     return mined.withColumn("rank", F.col("rank").cast("int"))
+
+
+def bound_phrases(spark: SparkSession, folder: str) -> DataFrame:
+    """The 2,000 phrases of every language that hold together best."""
+    return collocations.collocations(table(spark, folder, "documents"))
