@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from souk.llm import hard_negatives as negatives
-from souk.llm import collocations, licences, packing, quality, shards, simhash, token_counts, topk, toxicity, unigram, url_filter
+from souk.llm import collocations, licences, packing, quality, related_packing, shards, simhash, token_counts, topk, toxicity, unigram, url_filter
 from souk.session import prepare, work_dir
 
 URL_RULES = [("allow", "org/"), ("block", "example.org/es/"), ("block", "example.org/en/1"),
@@ -112,3 +112,9 @@ def mined_negatives(embeddings: DataFrame) -> DataFrame:
 def bound_phrases(spark: SparkSession, folder: str) -> DataFrame:
     """The 2,000 phrases of every language that hold together best."""
     return collocations.collocations(table(spark, folder, "documents"))
+
+
+def related_sequences(spark: SparkSession, folder: str) -> DataFrame:
+    """Places of all documents' tokens in sequences of 4,096, each filled with related documents."""
+    vocabulary = tokenizer_file("word_bpe_49k.json").read_text("utf-8")
+    return related_packing.pack_related(table(spark, folder, "documents"), vocabulary, with_ids=False).drop("ids")
