@@ -151,7 +151,7 @@ def pack_related(docs: DataFrame, vocabulary: str, limit: int = LIMIT, end_id: i
     `ids_crc32` is taken over them as uint32. Repeated rows are packed like any others, an empty table gives no pieces.
     """
     texts = token_pieces(docs, vocabulary, 1 << 29, end_id).select("doc_id", "ids", "length", "ids_crc32")
-    tokens = stored(texts, "token-texts")
+    tokens = stored(texts, "token-texts", "zstd")
     bm25 = tokens.sparkSession.sparkContext.broadcast(corpus_statistics(tokens))
 
     def add_topic(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -182,8 +182,8 @@ def pack_related(docs: DataFrame, vocabulary: str, limit: int = LIMIT, end_id: i
             yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(zip(*found, strict=True), kinds, strict=True)], names)
 
     order = ["topic", "doc_id", "length", "ids_crc32"]
-    sorted_docs = stored(tokens.mapInArrow(add_topic, "doc_id bigint, ids binary, length int, ids_crc32 bigint, topic bigint"), "topics")
-    related = sorted_docs.repartitionByRange(*order).sortWithinPartitions(*order)
+    topics = tokens.mapInArrow(add_topic, "doc_id bigint, ids binary, length int, ids_crc32 bigint, topic bigint")
+    related = stored(topics, "topics", "zstd").repartitionByRange(*order).sortWithinPartitions(*order)
     return stored(related.select("doc_id", "ids").mapInArrow(pack, PIECES), "related-sequences")
 
 
