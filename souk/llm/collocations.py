@@ -4,10 +4,10 @@ Every word starts one window of up to five words, filled up with empty words whe
 ends. Only these windows are counted. A phrase occurs once for every window it begins, so rolling the
 counts up over ever shorter beginnings gives the exact counts of all phrases, single words and the whole.
 
-Windows end early where no frequent phrase can go on: word pairs are first counted in a table of hashed
-counters, and a pair whose counter stays below the threshold is rarer than that. Most windows then hold
-one word, which a task sums up before it hands them on. Counters shared by several pairs can only let a
-window run on needlessly, never change a count.
+Windows end early where no frequent phrase can go on: phrases are first counted in a table of hashed
+counters, and one whose counter stays below the threshold is rarer than that. Most windows then hold one
+word, which a task sums up before it hands them on. Counters shared by several phrases can only let a
+window run on needlessly, never change a count; in very large corpora this happens more often.
 """
 
 from __future__ import annotations
@@ -27,7 +27,7 @@ from souk.session import stored
 LONGEST = 5
 WORDS = [f"w{n + 1}" for n in range(LONGEST)]
 #: One counter for so many bytes of text, and the most there are: as bits they make 16 MB for every executor.
-BYTES_A_COUNTER = 128
+BYTES_A_COUNTER = 64
 MOST_COUNTERS = 1 << 27
 #: Counters handed on together.
 SLICE = 4096
@@ -66,28 +66,38 @@ class _Words:
         langs = batch.column("lang").dictionary_encode()
         self.langs, self.lang = langs.dictionary, np.asarray(langs.indices)[row]
 
-    def pairs(self, counters: int) -> np.ndarray:
-        """The counter of each word and the next one, for joined words."""
-        at = np.flatnonzero(self.joined)
+    def phrases(self, counters: int, frequent: np.ndarray | None = None) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """Where phrases of 2, 3, ... words start, and their counters. With `frequent`, only phrases whose bit is set,
+        and longer ones beginning with them."""
         word, lang = (pd.util.hash_array(np.asarray(x, dtype=object), categorize=False) for x in (self.known, self.langs))
-        mixed = word[self.code[at]] * np.uint64(0x9E3779B97F4A7C15) + word[self.code[at + 1]] + lang[self.lang[at]]
-        mixed ^= mixed >> np.uint64(32)
-        return (mixed * np.uint64(0xD6E8FEB86659FD93) >> np.uint64(65 - counters.bit_length())).astype("i8")
-
-
-def frequent_pairs(docs: DataFrame, counters: int, least: int) -> np.ndarray:
-    """One bit for every counter of word pairs, set where it reaches `least` (255 at most)."""
+        at, mixed = np.arange(len(self.code)), word[self.code] + lang[self.lang]
+        for k in range(1, LONGEST):
+            goes_on = self.joined[at + k - 1]
+            at = at[goes_on]
+            mixed = mixed[goes_on] * np.uint64(0x9E3779B97F4A7C15) + word[self.code[at + k]]
+            spread = (mixed ^ mixed >> np.uint64(32)) * np.uint64(0xD6E8FEB86659FD93)
+            counter = (spread >> np.uint64(65 - counters.bit_length())).astype("i8")
+            if frequent is not None:
+                found = (frequent[counter >> 3] >> (7 - (counter & 7)) & 1).astype(bool)
+                at, mixed, counter = at[found], mixed[found], counter[found]
+            yield at, counter
+
+
+def frequent_phrases(docs: DataFrame, counters: int, least: int) -> np.ndarray:
+    """One bit for every counter of phrases, set where it reaches `least` (255 at most)."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        sums = np.zeros(counters, "u1")
+        sums = np.zeros(counters, "u2")
         for batch in batches:
-            at, n = np.unique(_Words(batch).pairs(counters), return_counts=True)
-            sums[at] = np.minimum(sums[at] + n, least)
+            for _, found in _Words(batch).phrases(counters):
+                for some in np.array_split(found, len(found) // 50_000 + 1):  # too few to overflow
+                    np.add.at(sums, some, np.uint16(1))
+                    sums[some] = np.minimum(sums[some], least)
         slices = sums.reshape(-1, SLICE)
         used = np.flatnonzero(slices.any(axis=1))
         for some in np.array_split(used, -(-len(used) // 256) or 1):
-            yield pa.RecordBatch.from_arrays([pa.array(some, pa.int32()), pa.array([slices[s].tobytes() for s in some], pa.binary())],
-                                             ["slice", "counts"])
+            counts = pa.array([slices[s].astype("u1").tobytes() for s in some], pa.binary())
+            yield pa.RecordBatch.from_arrays([pa.array(some, pa.int32()), counts], ["slice", "counts"])
 
     def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         sums: dict[int, np.ndarray] = {}
@@ -110,21 +120,21 @@ def phrase_counts(docs: DataFrame, least: int) -> DataFrame:
     docs = docs.select(F.coalesce(F.col("lang").cast("string"), F.lit("und")).alias("lang"), "text")
     size = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     counters = min(MOST_COUNTERS, max(1 << 16, 1 << (size // BYTES_A_COUNTER).bit_length()))
-    frequent = docs.sparkSession.sparkContext.broadcast(frequent_pairs(docs, counters, min(least, 255)))
+    frequent = docs.sparkSession.sparkContext.broadcast(frequent_phrases(docs, counters, min(least, 255)))
 
     def windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             words = _Words(batch)
-            at, follows = words.pairs(counters), words.joined.copy()
-            follows[words.joined] = frequent.value[at >> 3] >> (7 - (at & 7)) & 1
+            length = np.ones(len(words.code), "i8")
+            for at, _ in words.phrases(counters, frequent.value):
+                length[at] += 1
             # Windows of one word are summed up here.
-            alone, n = np.unique(words.lang[~follows].astype("i8") << 32 | words.code[~follows], return_counts=True)
-            first = np.flatnonzero(follows)
+            single, first = length == 1, np.flatnonzero(length > 1)
+            alone, n = np.unique(words.lang[single].astype("i8") << 32 | words.code[single], return_counts=True)
             columns = [np.r_[alone & 0xFFFFFFFF, words.code[first]]]
             for k in range(1, LONGEST):
-                goes_on = follows[first + k - 1] if k == 1 else goes_on & follows[np.minimum(first + k - 1, len(follows) - 1)]
-                later = np.where(goes_on, words.code[np.minimum(first + k, len(follows) - 1)], len(words.known))
-                columns.append(np.r_[np.full(len(alone), len(words.known)), later])
+                later = words.code[np.minimum(first + k, len(length) - 1)]
+                columns.append(np.r_[np.full(len(alone), len(words.known)), np.where(length[first] > k, later, len(words.known))])
             known = pa.concat_arrays([words.known, pa.array([""])])
             lang = words.langs.take(pa.array(np.r_[alone >> 32, words.lang[first]]))
             yield pa.RecordBatch.from_arrays(
