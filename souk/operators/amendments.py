@@ -1,40 +1,14 @@
-"""Order amendments, appended lines and UBL order documents.
-
-Amendments are applied in seq order against the state left by earlier ones:
-each supplied line takes from or returns to stock the difference to its stored
-quantity, and any shortage rejects the whole amendment. Amendments interact
-only through shared orders and items, so they are grouped into connected
-components (orders linked by the items they touch) and each component is
-folded in seq order by a pandas function; components run in parallel.
-"""
+"""Appended order lines and UBL order documents."""
 
 from __future__ import annotations
 
-import json
-
-import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from souk.functions import json as J
 from souk.functions.ids import derived_id
-from souk.operators.allocation import _components
-from souk.operators.orders import OTHER_PAYMENT_RATE, PAYMENT_RATES, TAX_DIVISOR
 from souk.sources import requests as R
 
-# Header fields an amendment may set (request key -> column).
-HEADER_FIELDS = {
-    "orderName": "order_name", "documentCurrencyCode": "document_currency_code",
-    "pricingCurrencyCode": "pricing_currency_code", "taxCurrencyCode": "tax_currency_code",
-    "requestedInvoiceCurrencyCode": "requested_invoice_currency_code", "paymentMethodCode": "payment_method_code",
-    "destinationCountryCode": "destination_country_code", "accountingCost": "accounting_cost", "status": "status",
-}
-
-# Key of a line whose listing was deleted: it counts in the order's total, but no amendment can name it.
-DELETED_ITEM = "#line:"
-
-_FOLD_SCHEMA = "request_id string, order_id string, status string, reason string, new_total double"
-
 
 def _items(v: Column) -> Column:
     arr = F.when(J.is_array(v, "$.items"), F.try_variant_get(v, "$.items", "array<variant>"))
@@ -45,145 +19,6 @@ def _items(v: Column) -> Column:
     ))
 
 
-def _header_patch(v: Column) -> Column:
-    """JSON text {"present": [columns], "values": {column: text}} of the header fields in the body;
-    a present key with a null value clears the column."""
-    present = F.filter(
-        F.array(*[F.when(J.present(v, f"$.{key}"), F.lit(col)) for key, col in HEADER_FIELDS.items()]),
-        lambda x: x.isNotNull(),
-    )
-    values = F.struct(*[F.try_variant_get(v, f"$.{key}", "string").alias(col) for key, col in HEADER_FIELDS.items()])
-    return F.to_json(F.struct(present.alias("present"), values.alias("values")))
-
-
-def amendment_requests(log: DataFrame, order_headers: DataFrame) -> DataFrame:
-    req = R.requests(log, "/orders/{orderId}", "PUT").withColumnRenamed("path_id", "order_id")
-    parties = order_headers.select("order_id", "buyer_id", "seller_id", F.lit(True).alias("_found"))
-    j = req.join(parties, "order_id", "left")
-    v = F.col("v")
-    party = F.coalesce(F.col("user_id") == F.col("buyer_id"), F.lit(False)) | F.coalesce(
-        F.col("user_id") == F.col("seller_id"), F.lit(False)
-    )
-    pre = (
-        F.when(~J.is_object(v), "bad_json")
-        .when(F.col("_found").isNull(), "unknown_order")
-        .when(~party, "not_party")
-    )
-    return j.select(
-        "request_id", "seq", "ts", "order_id", pre.alias("pre"),
-        F.when(J.is_object(v), _items(v)).alias("items"),
-        F.when(J.is_object(v), _header_patch(v)).alias("patch"),
-    )
-
-
-def _rate(method) -> float:
-    if method is None:
-        return OTHER_PAYMENT_RATE
-    return PAYMENT_RATES.get(str(method).lower(), OTHER_PAYMENT_RATE)
-
-
-def _fold(pdf: pd.DataFrame) -> pd.DataFrame:
-    """Apply one component's amendments in seq order."""
-    stock: dict[str, float] = {}
-    lines: dict[tuple[str, str], tuple[float, float]] = {}
-    headers: dict[str, dict] = {}
-    for r in pdf[pdf.kind == "stock"].itertuples():
-        stock[r.item_id] = float(r.quantity)
-    for r in pdf[pdf.kind == "line"].itertuples():
-        lines[(r.order_id, r.item_id)] = (float(r.quantity), float(r.price))
-    for r in pdf[pdf.kind == "header"].itertuples():
-        headers[r.order_id] = json.loads(r.patch)
-    out = []
-    for r in pdf[pdf.kind == "amend"].sort_values("seq").itertuples():
-        if r.pre is not None and not pd.isna(r.pre):
-            out.append((r.request_id, r.order_id, "rejected", r.pre, None))
-            continue
-        items = list(r.items) if r.items is not None else None
-        supplied = {}
-        if items is not None:
-            for it in items:
-                supplied[it["item_id"]] = (float(it["quantity"] or 0.0), float(it["price"] or 0.0))
-            existing = {i for (o, i) in lines if o == r.order_id and not i.startswith(DELETED_ITEM)}
-            if existing - set(supplied):
-                out.append((r.request_id, r.order_id, "rejected", "missing_line", None))
-                continue
-            diffs = {i: q - lines.get((r.order_id, i), (0.0, 0.0))[0] for i, (q, _) in supplied.items()}
-            if any(d > 0 and d > stock.get(i, 0.0) for i, d in diffs.items()):
-                out.append((r.request_id, r.order_id, "rejected", "out_of_stock", None))
-                continue
-            for i, d in diffs.items():
-                stock[i] = stock.get(i, 0.0) - d
-                lines[(r.order_id, i)] = supplied[i]
-        head = headers.setdefault(r.order_id, {})
-        change = json.loads(r.patch) if r.patch else {"present": [], "values": {}}
-        for col in change["present"]:
-            head[col] = change["values"].get(col)
-        if items is not None:
-            head["total_order_item_cost"] = sum(q * p for (o, _), (q, p) in lines.items() if o == r.order_id)
-        items_total = float(head.get("total_order_item_cost") or 0.0)
-        accounting = head.get("accounting_cost")
-        accounting = float(accounting) if accounting not in (None, "") else 0.0
-        tax = items_total / TAX_DIVISOR
-        payment = items_total * _rate(head.get("payment_method_code"))
-        out.append((r.request_id, r.order_id, "accepted", None, items_total + tax + payment + accounting))
-    return pd.DataFrame(out, columns=["request_id", "order_id", "status", "reason", "new_total"])
-
-
-def amend_orders(log: DataFrame, order_headers: DataFrame, order_lines: DataFrame, listings: DataFrame) -> DataFrame:
-    req = amendment_requests(log, order_headers).persist()
-    touched = req.select("order_id", F.explode_outer("items").alias("it")).select(
-        "order_id", F.col("it.item_id").alias("item_id")
-    )
-    edges = touched.filter(F.col("item_id").isNotNull()).unionByName(
-        req.select("order_id", F.concat(F.lit("#order:"), F.col("order_id")).alias("item_id"))
-    ).withColumnRenamed("order_id", "order_key")
-    comps = _components(edges).withColumnRenamed("order_key", "order_id")
-    amend_rows = req.join(comps, "order_id").select(
-        "component", F.lit("amend").alias("kind"), "request_id", "seq", "order_id", "pre", "items", "patch",
-        F.lit(None).cast("string").alias("item_id"), F.lit(None).cast("double").alias("quantity"),
-        F.lit(None).cast("double").alias("price"),
-    )
-    order_comp = comps.select("order_id", "component")
-    item_comp = (
-        touched.filter(F.col("item_id").isNotNull()).join(order_comp, "order_id")
-        .select("item_id", "component").distinct()
-    )
-    empty = {"request_id": F.lit(None).cast("string"), "seq": F.lit(None).cast("long"),
-             "pre": F.lit(None).cast("string"), "items": F.lit(None).cast(req.schema["items"].dataType)}
-    line_key = F.coalesce("item_id", F.concat(F.lit(DELETED_ITEM), "line_id"))
-    line_rows = order_lines.withColumn("item_id", line_key).join(order_comp, "order_id").select(
-        "component", F.lit("line").alias("kind"), empty["request_id"].alias("request_id"), empty["seq"].alias("seq"),
-        "order_id", empty["pre"].alias("pre"), empty["items"].alias("items"),
-        F.lit(None).cast("string").alias("patch"), "item_id", F.col("quantity").cast("double").alias("quantity"),
-        F.col("price_at_purchase").cast("double").alias("price"),
-    )
-    stock_rows = listings.join(item_comp, "item_id").select(
-        "component", F.lit("stock").alias("kind"), empty["request_id"].alias("request_id"),
-        empty["seq"].alias("seq"), F.lit(None).cast("string").alias("order_id"), empty["pre"].alias("pre"),
-        empty["items"].alias("items"), F.lit(None).cast("string").alias("patch"), "item_id",
-        F.col("quantity_available").cast("double").alias("quantity"), F.lit(None).cast("double").alias("price"),
-    )
-    header_state = F.to_json(F.struct(
-        F.col("total_order_item_cost").cast("double").alias("total_order_item_cost"),
-        F.col("accounting_cost").cast("double").alias("accounting_cost"),
-        "payment_method_code",
-    ))
-    header_rows = order_headers.join(order_comp, "order_id").select(
-        "component", F.lit("header").alias("kind"), empty["request_id"].alias("request_id"),
-        empty["seq"].alias("seq"), "order_id", empty["pre"].alias("pre"), empty["items"].alias("items"),
-        header_state.alias("patch"), F.lit(None).cast("string").alias("item_id"),
-        F.lit(None).cast("double").alias("quantity"), F.lit(None).cast("double").alias("price"),
-    )
-    rows = amend_rows.unionByName(line_rows).unionByName(stock_rows).unionByName(header_rows)
-    folded = rows.groupBy("component").applyInPandas(_fold, schema=_FOLD_SCHEMA)
-    # Requests on unknown orders have no component; they are rejected as they stand.
-    orphan = req.join(comps, "order_id", "left_anti").select(
-        "request_id", "order_id", F.lit("rejected").alias("status"), F.col("pre").alias("reason"),
-        F.lit(None).cast("double").alias("new_total"),
-    )
-    return folded.unionByName(orphan)
-
-
 def append_order_lines(log: DataFrame, order_headers: DataFrame, order_lines: DataFrame) -> DataFrame:
     """Lines named in amendments that their existing order does not have yet, with line totals.
     Stock and headers are left alone; the latest request per order and item wins."""

@@ -52,6 +52,22 @@ def positions(df: DataFrame, keys: list[str], level: Column, order: list[Column]
     )
 
 
+def sums_before(df: DataFrame, key: str, level: Column, order: list[str], values: list[str]) -> DataFrame:
+    """Add `<value>_before`, the sum of each value over the key's earlier rows.
+
+    Rows are ordered by ascending `level`, then by `order`; each level is summed on its own, so a
+    frequent key spreads over tasks. Neither key nor level may be NULL.
+    """
+    levelled = df.withColumn("_level", level)
+    each = levelled.groupBy(key, "_level").agg(*[F.sum(v).alias(f"_{v}") for v in values])
+    levels = Window.partitionBy(key).orderBy("_level").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = each.select(key, "_level", *[F.coalesce(F.sum(f"_{v}").over(levels), F.lit(0)).alias(f"_{v}_offset") for v in values])
+    inside = Window.partitionBy(key, "_level").orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
+    summed = levelled.join(offsets, [key, "_level"]).withColumns(
+        {f"{v}_before": F.col(f"_{v}_offset") + F.coalesce(F.sum(v).over(inside), F.lit(0)) for v in values})
+    return summed.drop("_level", *[f"_{v}_offset" for v in values])
+
+
 def value_band(value: Column) -> Column:
     """A level for sorting by a number: bands about 0.1% wide that grow with the value's size."""
     v = value.cast("double")

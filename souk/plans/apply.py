@@ -11,15 +11,17 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from souk.functions import json as J
 from souk.functions.ids import derived_id
 from souk.operators import accounts as U
 from souk.operators import listings as LS
+from souk.operators import orderlog as OL
 from souk.operators import orders as O
 from souk.operators import requestlog as RL
 from souk.plans.accounts import SESSION_AS_OF, delete_accounts
 from souk.plans.carts import redeem_vouchers
+from souk.plans.orders import order_changes
 from souk.session import prepare, stored
+from souk.sources.publishing import publish
 from souk.sources.schemas import SCHEMAS
 from souk.sources.tables import read_table, write_table
 
@@ -181,35 +183,18 @@ def apply_published_drafts(spark: SparkSession, root: str, target: str) -> dict[
 def apply_direct_orders(spark: SparkSession, root: str, target: str) -> dict[str, str]:
     """Accepted direct orders appended as headers and lines, their quantities taken from stock, and refused
     requests with their reason."""
-    log, listings, headers, lines = _t(spark, root, "api_requests", "listings", "order_headers", "order_lines")
-    v = F.col("v")
-    cost = O.totals(O.items_total(F.col("lines")), J.string(v, "$.paymentMethodCode"), J.number(v, "$.accountingCost"))
-    placed = stored(O.place_direct_orders(log, listings).select(
-        "request_id", "seq", "status", "reason", "order_id", F.concat(F.lit("order-"), "order_id").alias("order_name"),
-        F.col("user_id").alias("buyer_id"), F.col("seller").alias("seller_id"), F.to_date("ts").alias("issue_date"),
-        F.col("ts").alias("created_at"), "lines",
-        *[J.string(v, f"$.{key}").alias(column) for key, column in {
-            "documentCurrencyCode": "document_currency_code", "pricingCurrencyCode": "pricing_currency_code",
-            "taxCurrencyCode": "tax_currency_code", "requestedInvoiceCurrencyCode": "requested_invoice_currency_code",
-            "paymentMethodCode": "payment_method_code", "destinationCountryCode": "destination_country_code"}.items()],
-        cost["items"].alias("total_order_item_cost"), cost["tax"].alias("total_tax_cost"),
-        cost["payment"].alias("payment_method_cost"), cost["accounting"].alias("accounting_cost"), "total_cost",
-    ), "placed-orders")
-    accepted = placed.filter("status = 'accepted'")
-    new_lines = accepted.select("order_id", F.explode("lines").alias("l")).select(
-        derived_id("line", F.col("order_id"), F.col("l.item_id")).alias("line_id"), "order_id", "l.item_id", "l.quantity",
-        F.lit(0).alias("tax_percent_per"), F.lit(10).alias("tax_percent_total"), F.col("l.price").alias("price_at_purchase"))
-    taken = new_lines.groupBy("item_id").agg(F.sum("quantity").alias("_taken"))
-    left = listings.join(taken, "item_id", "left").withColumn(
-        "quantity_available", F.col("quantity_available") - F.coalesce("_taken", F.lit(0)))
-    new_headers = accepted.withColumn("status", F.lit("pending"))
-    refused = placed.filter("status = 'rejected'").select("request_id", "seq", "reason")
-    return {
-        "order_headers": write_table(headers.unionByName(_typed(new_headers, "order_headers")), target, "order_headers"),
-        "order_lines": write_table(lines.unionByName(_typed(new_lines, "order_lines")), target, "order_lines"),
-        "listings": write_table(_typed(left, "listings"), target, "listings"),
-        "order_request_quarantine": write_table(refused, target, "order_request_quarantine"),
-    }
+    log, listings, headers, lines, accounts = _t(spark, root, "api_requests", "listings", "order_headers", "order_lines", "accounts")
+    decided = OL.decide([OL.direct_changes(log, listings)], headers, lines, listings)
+    tables = OL.resulting_tables(decided, headers, lines, listings, accounts)
+    return {name: write_table(df, target, name) for name, df in tables.items()}
+
+
+def apply_order_log(spark: SparkSession, root: str, target: str) -> dict[str, str]:
+    """Order headers, lines and stock after all logged direct orders, paid checkouts and amendments, with fees and the seller's
+    tier on paid orders, and refused requests with their reason. The tables are published together: a run that stops
+    leaves the earlier ones in place (see souk/sources/publishing.py)."""
+    headers, lines, listings, accounts = _t(spark, root, "order_headers", "order_lines", "listings", "accounts")
+    return publish(spark, target, OL.resulting_tables(order_changes(spark, root), headers, lines, listings, accounts))
 
 
 def apply_voucher_uses(spark: SparkSession, root: str, target: str) -> dict[str, str]:

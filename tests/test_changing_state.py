@@ -8,10 +8,10 @@ from pyspark.sql import functions as F
 
 from souk.functions import json as J
 from souk.operators.accounts import apply_profile_patches
-from souk.operators.allocation import _components, allocate
-from souk.operators.amendments import amend_orders
 from souk.operators.carts import voucher_in_force
+from souk.operators.graph import components
 from souk.operators.listings import ingest_listings
+from souk.operators.orderlog import amend_orders
 from souk.operators.orders import OTHER_PAYMENT_RATE, TAX_DIVISOR
 from souk.plans.accounts import delete_accounts
 from souk.plans.apply import apply_account_deletions
@@ -19,17 +19,10 @@ from souk.sources.tables import read_table
 from support import data_root
 
 
-def test_long_chain_of_orders_is_one_group(spark):
-    rows = [(f"o{i:03}", f"i{i + k:03}") for i in range(200) for k in (0, 1)] + [("alone", "x")]
-    groups = {r["order_key"]: r["component"] for r in _components(spark.createDataFrame(rows, "order_key string, item_id string")).collect()}
-    assert len(groups) == 201 and len(set(groups.values())) == 2
-
-
-def test_lines_of_one_item_must_fit_together(spark):
-    lines = spark.createDataFrame([("a", 1, "i", 3), ("a", 1, "i", 3), ("b", 2, "i", 5)],
-                                  "order_key string, seq bigint, item_id string, quantity int")
-    stock = spark.createDataFrame([("i", 5)], "item_id string, stock int")
-    assert {r["order_key"]: r["accepted"] for r in allocate(lines, stock).collect()} == {"a": False, "b": True}
+def test_long_chain_is_one_group(spark):
+    links = [(f"i{i:03}", f"i{i + 1:03}") for i in range(200)] + [("x", "y")]
+    roots = {r["node"]: r["root"] for r in components(spark.createDataFrame(links, "a string, b string")).collect()}
+    assert len(roots) == 201 and set(roots.values()) == {"i000", "x"}
 
 
 def test_anonymous_checkout_has_one_row(spark):
