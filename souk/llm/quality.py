@@ -2,8 +2,9 @@
 
 Everything is a column expression. Each text is measured within its row, so long texts and
 hot hosts need no shuffle. Failures are added up by host; a host's failure rate is drawn
-towards the rate of all hosts, the more so the fewer documents it has, and a host whose
-rate stays above a limit takes all of its documents with it.
+towards the rate of all hosts, the more so the fewer documents it has. The further it stays
+above that rate, the narrower are the limits for the host's texts, and a host whose rate is
+above a limit takes all of its documents with it.
 """
 
 from __future__ import annotations
@@ -85,13 +86,18 @@ def base_failed() -> Column:
     return (F.col("n_words") < LEAST_WORDS) | (F.col("n_repeat_words") * 100 > F.col("n_words") * MOST_REPEATED)
 
 
-def failed() -> Column:
-    """The base rules, or more symbols than prose has. Repeated lines are no failure: good texts have them as often as bad ones."""
-    return F.col("base_failed") | (F.col("n_symbols") * 100 > F.col("n_words") * MOST_SYMBOLS)
+def failed(strictness: Column | float = 1.0) -> Column:
+    """The base rules, or more symbols than prose has. Repeated lines are no failure: good texts have them as often as bad ones.
+
+    Limits are divided by `strictness`, 1 or more.
+    """
+    symbols = F.col("n_symbols") * 100 * strictness > F.col("n_words") * MOST_SYMBOLS
+    return F.col("base_failed") | symbols | (F.col("n_repeat_words") * 100 * strictness > F.col("n_words") * MOST_REPEATED)
 
 
-def refused_hosts(judged: DataFrame, host: str, worst_rate: float = WORST_RATE, failure: str | Column = "base_failed") -> DataFrame:
-    """Hosts to refuse, with their shrunk failure rate. `judged` has the host and what `failure` reads.
+def worse_hosts(judged: DataFrame, host: str, failure: str | Column = "base_failed") -> DataFrame:
+    """Hosts above the mean failure rate: their shrunk rate, and how many times the mean it is (`strictness`).
+    `judged` has the host and what `failure` reads.
 
     The prior is the beta distribution with the mean and variance of the hosts' own rates.
     Rows without a host count for none.
@@ -105,19 +111,21 @@ def refused_hosts(judged: DataFrame, host: str, worst_rate: float = WORST_RATE,
         F.when(F.col("variance") > 0, F.greatest(F.col("mean") * (1 - F.col("mean")) / F.col("variance") - 1, F.lit(LEAST_PRIOR)))
         .otherwise(F.lit(1000.0)).alias("weight"))
     shrunk = (F.col("failures") + F.col("mean") * F.col("weight")) / (F.col("documents") + F.col("weight"))
-    return hosts.join(F.broadcast(prior)).select(host, shrunk.alias("host_failure_rate")).filter(
-        F.col("host_failure_rate") > worst_rate)
+    return hosts.join(F.broadcast(prior)).select(
+        host, shrunk.alias("host_failure_rate"), F.try_divide(shrunk, "mean").alias("strictness")).filter("strictness > 1")
 
 
 def judge(docs: DataFrame, host: str = "source", text: str = "text", keep_text: bool = False,
           worst_rate: float = WORST_RATE) -> DataFrame:
     """Columns of `docs` (the text only if asked for) with MEASURES, base_failed and kept.
 
-    Kept are texts that haven't failed, from hosts that aren't refused. Columns of those names are replaced. One row for each row of `docs`.
+    Kept are texts within the limits for their host, from hosts with a failure rate of at most `worst_rate`. Columns of
+    those names are replaced. One row for each row of `docs`.
     """
     measured = docs.drop(*MEASURES, "base_failed", "kept").withColumn("_measures", measures(F.col(text)))
     measured = measured.select("*", "_measures.*").drop("_measures", *([] if keep_text else [text]))
     judged = stored(measured.withColumn("base_failed", base_failed()), "measured-documents")
-    hosts = stored(refused_hosts(judged, host, worst_rate, failed()).select(F.col(host).alias("_host")), "refused-hosts")
+    hosts = stored(worse_hosts(judged, host, failed()).withColumnRenamed(host, "_host"), "worse-hosts")
+    refused = F.coalesce(F.col("host_failure_rate") > worst_rate, F.lit(False))
     return judged.join(hosts, judged[host] == hosts["_host"], "left").withColumn(
-        "kept", ~failed() & F.col("_host").isNull()).drop("_host")
+        "kept", ~failed(F.coalesce("strictness", F.lit(1.0))) & ~refused).select(*judged.columns, "kept")

@@ -53,7 +53,19 @@ def test_bad_host_takes_its_documents(spark):
     rows = [("bad", i % 10 != 0) for i in range(200)] + [("tiny", True)] + [("good", i % 20 == 0) for i in range(200)]
     rows += [(f"h{i}", False) for i in range(20)] + [(None, True)]
     judged = spark.createDataFrame(rows, "source string, base_failed boolean")
-    assert [r["source"] for r in quality.refused_hosts(judged, "source").collect()] == ["bad"]
+    refused = quality.worse_hosts(judged, "source").filter(F.col("host_failure_rate") > quality.WORST_RATE)
+    assert [r["source"] for r in refused.collect()] == ["bad"]
+
+
+def test_worse_hosts_have_narrower_limits(spark):
+    # Made-up texts: the same one with a few symbols comes from a clean host, from one that often fails and from none.
+    words = [f"word{i}" for i in range(50)]
+    plain, noisy, border = " ".join(words), "### ".join(words), " ".join(words) + " word #|$"
+    rows = [("clean", plain, True)] * 60 + [(f"h{i}", plain, True) for i in range(5) for _ in range(40)]
+    rows += [("worse", plain, True)] * 60 + [("worse", noisy, False)] * 30
+    rows += [("clean", border, True), ("worse", border, False), (None, border, True)]
+    judged = quality.judge(spark.createDataFrame(rows, "source string, text string, want boolean"))
+    assert judged.filter("kept != want or base_failed").count() == 0
 
 
 def test_symbols_fail_texts_and_hosts(spark):
