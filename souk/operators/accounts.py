@@ -171,13 +171,18 @@ def save_items(log: DataFrame, accounts: DataFrame, listings: DataFrame) -> Data
     return j.select("user_id", F.concat(F.col("saved"), fresh).alias("saved"))
 
 
-def subscription_events(log: DataFrame, accounts: DataFrame) -> DataFrame:
-    """Valid tier changes: (user_id, ts, seq, tier, sets_customer, customer, sets_subscription, subscription)."""
-    routed = P.route_events(log).filter(F.col("route") == "subscription")
+SUBSCRIPTION_COLUMNS = ["subscription_tier", "billing_customer_id", "billing_subscription_id"]
+
+
+def tier_changes(events: DataFrame, patches: DataFrame) -> DataFrame:
+    """Valid tier changes: (user_id, ts, seq, tier, sets_customer, customer, sets_subscription, subscription).
+
+    `events` are parsed webhooks, `patches` tier requests with their body as `v`, each once.
+    """
     v = F.col("v")
     obj = "$.data.object"
     is_delete = F.col("event_type") == P.SUBSCRIPTION_DELETED
-    hooks = routed.select(
+    hooks = events.filter(F.col("route") == "subscription").select(
         J.string(v, f"{obj}.metadata.userId").alias("user_id"), "ts", "seq",
         F.when(is_delete, F.lit("free")).otherwise(J.string(v, f"{obj}.metadata.tier")).alias("tier"),
         (~is_delete).alias("sets_customer"),
@@ -187,27 +192,29 @@ def subscription_events(log: DataFrame, accounts: DataFrame) -> DataFrame:
         is_delete.alias("_delete"),
     )
     hooks = hooks.filter(F.col("_delete") | F.col("tier").isin(PAID_TIERS)).drop("_delete")
-    patches = R.requests(log, "/v1/users/subscription", "PATCH").select(
+    patches = patches.select(
         "user_id", "ts", "seq", J.string(F.col("v"), "$.tier").alias("tier"),
         F.lit(False).alias("sets_customer"), F.lit(None).cast("string").alias("customer"),
         F.lit(False).alias("sets_subscription"), F.lit(None).cast("string").alias("subscription"),
     ).filter(F.col("tier").isin(["free"] + PAID_TIERS))
-    ev = hooks.unionByName(patches)
-    return ev.join(accounts.select("user_id"), "user_id", "left_semi")
+    return hooks.unionByName(patches)
 
 
-def replay_subscriptions(log: DataFrame, accounts: DataFrame) -> DataFrame:
-    ev = subscription_events(log, accounts)
+def latest_subscriptions(changes: DataFrame) -> DataFrame:
+    """For each user, the last tier and billing ids that were set, and whether the ids were set at all."""
     order = F.struct("ts", "seq")
-    latest = ev.groupBy("user_id").agg(
+    return changes.groupBy("user_id").agg(
         F.max_by("tier", order).alias("_tier"),
         F.bool_or("sets_customer").alias("_c"),
         F.max_by("customer", F.when(F.col("sets_customer"), order)).alias("_customer"),
         F.bool_or("sets_subscription").alias("_s"),
         F.max_by("subscription", F.when(F.col("sets_subscription"), order)).alias("_subscription"),
     )
-    j = accounts.join(latest, "user_id", "left")
-    return j.select(
+
+
+def with_subscriptions(accounts: DataFrame, latest: DataFrame) -> DataFrame:
+    """SUBSCRIPTION_COLUMNS of every account; fields that nothing set keep their stored value."""
+    return accounts.join(latest, "user_id", "left").select(
         "user_id",
         F.coalesce("_tier", "subscription_tier").alias("subscription_tier"),
         F.when(F.coalesce("_c", F.lit(False)), F.col("_customer")).otherwise(F.col("billing_customer_id")).alias(
@@ -219,6 +226,11 @@ def replay_subscriptions(log: DataFrame, accounts: DataFrame) -> DataFrame:
     )
 
 
+def replay_subscriptions(log: DataFrame, accounts: DataFrame) -> DataFrame:
+    changes = tier_changes(P.route_events(log), R.requests(log, "/v1/users/subscription", "PATCH"))
+    return with_subscriptions(accounts, latest_subscriptions(changes))
+
+
 # ------------------------------------------------------------------ sessions
 
 def active_sessions(tokens: DataFrame, as_of) -> DataFrame:

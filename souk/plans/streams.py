@@ -7,7 +7,9 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 
 from souk.operators import analytics as A
+from souk.operators.accounts import SUBSCRIPTION_COLUMNS
 from souk.session import prepare, work_dir
+from souk.sources.publishing import published_tables
 from souk.sources.tables import export_json, read_table
 from souk.streaming import jobs as S
 
@@ -20,7 +22,17 @@ def route_payment_events_streamed(spark: SparkSession, root: str, target: str |
     base = target or work_dir(spark, "webhook-routes")
     S.route_payment_events_stream(spark, root, os.path.join(base, "out"), os.path.join(base, "checkpoint")) \
         .awaitTermination()
-    return spark.read.parquet(os.path.join(base, "out")).drop("batch")
+    return spark.read.parquet(os.path.join(base, "out"))
+
+
+def replay_subscriptions_streamed(spark: SparkSession, root: str, target: str | None = None) -> DataFrame:
+    """Subscription changes run as streams until they are caught up; the accounts they lead to."""
+    prepare(spark)
+    base = target or work_dir(spark, "subscriptions")
+    requests, accounts = os.path.join(base, "requests"), os.path.join(base, "tables")
+    S.subscription_request_stream(spark, root, requests, os.path.join(base, "request-checkpoint")).awaitTermination()
+    S.subscription_stream(spark, root, requests, accounts, os.path.join(base, "checkpoint")).awaitTermination()
+    return spark.read.parquet(published_tables(spark, accounts)["accounts"]).select("user_id", *SUBSCRIPTION_COLUMNS)
 
 
 def log_item_views_streamed(spark: SparkSession, root: str, target: str | None = None) -> DataFrame:
@@ -37,7 +49,7 @@ def refresh_seller_reports(spark: SparkSession, root: str, target: str | None =
     base = target or work_dir(spark, "seller-reports")
     S.refresh_reports(spark, root, os.path.join(base, "tables"), os.path.join(base, "checkpoint"), as_of) \
         .awaitTermination()
-    return spark.read.parquet(os.path.join(base, "tables", "basic"))
+    return spark.read.parquet(published_tables(spark, os.path.join(base, "tables"))["basic"])
 
 
 def export_reports_json(spark: SparkSession, root: str, target: str | None = None,
