@@ -111,9 +111,10 @@ def apply_listing_ingest(spark: SparkSession, root: str, target: str) -> dict[st
     new_links = new.select("item_id", F.explode("tags").alias("tag_name")).join(tag_ids, "tag_name").select(
         "tag_id", "item_id"
     )
-    quarantine = L.listing_requests(log).filter(F.col("reason").isNotNull() | F.col("user_id").isNull()).select(
+    # Whatever became no listing: refused, sent by nobody, or with a price or stock too large to store.
+    quarantine = L.listing_requests(log).join(new.select("request_id"), "request_id", "left_anti").select(
         "request_id", "seq", "route", "user_id", "body",
-        F.coalesce(F.col("reason"), F.lit("no_seller")).alias("reason"),
+        F.coalesce("reason", F.when(F.col("user_id").isNull(), "no_seller"), F.lit("unstorable")).alias("reason"),
     )
     return {
         "listings": write_table(listings.unionByName(added), target, "listings"),
@@ -164,19 +165,23 @@ def apply_listing_edits(spark: SparkSession, root: str, target: str) -> dict[str
 
 
 def apply_published_drafts(spark: SparkSession, root: str, target: str) -> dict[str, str]:
-    """Published drafts appended to the listings, with their tag links. Drafts without a title, or with a
-    price or stock too large to store, stay out."""
+    """Published drafts appended to the listings, with their tag links. Other drafts are quarantined with their reason,
+    also those without a title, and those with a price or stock that can't be stored."""
     log, listings, links, categories, tags = _t(spark, root, "api_requests", "listings", "listing_tags", "categories", "tags")
-    drafts = LS.draft_requests(log, categories, tags).filter("status = 'published' and title is not null")
-    new = stored(drafts.select(
+    drafts = stored(LS.draft_requests(log, categories, tags), "drafts")
+    new = stored(drafts.filter("status = 'published' and title is not null").select(
+        "request_id",
         derived_id("draft", F.col("request_id")).alias("item_id"), "seller_id", F.col("title").alias("item_name"), "description",
         F.col("price").try_cast("decimal(18,6)").alias("price"), F.col("quantity_available").try_cast("int").alias("quantity_available"),
         "category_id", "tag_ids", F.col("ts").alias("created_at"), F.col("ts").alias("last_updated"),
     ).filter("price is not null and quantity_available >= 0"), "published-drafts")
+    left_out = drafts.join(new, "request_id", "left_anti").select("request_id", "seller_id", "ts", F.coalesce(
+        "reason", F.when(F.col("title").isNull(), "no_title"), F.lit("unstorable")).alias("reason"))
     new = new.join(listings.select("item_id"), "item_id", "left_anti")  # published by an earlier run
     return {
         "listings": write_table(listings.unionByName(_typed(new, "listings")), target, "listings"),
         "listing_tags": write_table(links.unionByName(new.select(F.explode("tag_ids").alias("tag_id"), "item_id")), target, "listing_tags"),
+        "draft_quarantine": write_table(left_out, target, "draft_quarantine"),
     }
 
 

@@ -3,6 +3,7 @@ that the original tables did not already have."""
 
 from __future__ import annotations
 
+import json
 import os
 
 from souk.plans import apply, maintenance
@@ -93,3 +94,28 @@ def test_edits_drafts_and_vouchers_are_written(spark, tmp_path):
         assert _violations(spark, view) <= before
     old = spark.read.parquet(os.path.join(root, "listings.parquet"))
     assert spark.read.parquet(edits["listings"]).count() == old.count() < spark.read.parquet(drafts["listings"]).count()
+
+
+def test_every_listing_request_and_draft_is_written_or_quarantined(spark, tmp_path):
+    root = data_root("sf0.01")
+    # Made-up requests: a stock and a price too large to store, and a draft without a title.
+    category = spark.read.parquet(os.path.join(root, "categories.parquet")).first()["category_name"]
+    bodies = [("/items", {"itemName": "chair", "price": 5, "quantityAvailable": 2e12}), ("/items", {"itemName": "chair", "price": 5, "quantityAvailable": 2}),
+              ("/v1/agent/accept", {"category": category, "suggestedPrice": 5}), ("/v1/agent/accept", {"title": "x", "category": category, "suggestedPrice": 1e15})]
+    log = spark.read.parquet(os.path.join(root, "api_requests.parquet"))
+    made = spark.createDataFrame([(f"made{n}", n, "POST", route, "u", json.dumps(body)) for n, (route, body) in enumerate(bodies)],
+                                 "request_id string, seq bigint, method string, route string, user_id string, body string")
+    made = made.selectExpr("request_id", "seq", "timestamp'2024-01-01' as ts", "timestamp'2024-01-01' as logged_at", "user_id", "method", "route",
+                           "cast(null as string) as path_id", "body")
+    made.unionByName(log).write.parquet(str(tmp_path / "log"))
+    view = str(tmp_path / "view")
+    _overlay(root, {"api_requests": str(tmp_path / "log")}, view)
+    old = spark.read.parquet(os.path.join(root, "listings.parquet")).count()
+    for job, quarantine, routes in ((apply.apply_listing_ingest, "listing_request_quarantine", "route in ('/items', '/v2/items')"),
+                                    (apply.apply_published_drafts, "draft_quarantine", "route = '/v1/agent/accept'")):
+        written = job(spark, view, str(tmp_path / quarantine))
+        refused = spark.read.parquet(written[quarantine])
+        asked = made.unionByName(log).filter(f"method = 'POST' and {routes}").select("request_id").distinct().count()
+        assert spark.read.parquet(written["listings"]).count() - old + refused.count() == asked
+        reasons = {r["request_id"]: r["reason"] for r in refused.filter("request_id like 'made%'").collect()}
+        assert reasons == ({"made0": "unstorable"} if "listing" in quarantine else {"made2": "no_title", "made3": "unstorable"})
