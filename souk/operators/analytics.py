@@ -13,13 +13,15 @@ from __future__ import annotations
 
 from datetime import datetime
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.group import GroupedData
 
 from souk.functions.numeric import round_half_away, round_half_up
 from souk.functions.tiers import effective_tier, tier_rank
 from souk.functions.timeutil import within, add_months, days_before, month_start, parse_instant, quarter_start, ts
 from souk.operators.ranking import number_within, rank_within, top_per_group
+from souk.session import stored
 
 SECONDS_PER_30_DAYS = 2_592_000
 
@@ -32,21 +34,24 @@ def counted_orders(order_headers: DataFrame, as_of) -> DataFrame:
     return order_headers.filter(F.col("created_at").isNull() | (F.col("created_at") <= t))
 
 
-def sales_facts(order_lines: DataFrame, order_headers: DataFrame, listings: DataFrame, as_of) -> DataFrame:
-    """One row per counted order line with both seller attributions and revenue."""
+def order_facts(order_lines: DataFrame, order_headers: DataFrame, as_of) -> DataFrame:
+    """One row per counted order line with its order's seller and revenue; needs no listings."""
     headers = counted_orders(order_headers, as_of).select(
         "order_id", "buyer_id", F.col("seller_id").alias("order_seller_id"), "created_at"
     )
     lines = order_lines.select("line_id", "order_id", "item_id", "quantity", "price_at_purchase")
+    return lines.join(headers, "order_id").select(
+        "line_id", "order_id", "item_id", "buyer_id", "order_seller_id", "created_at", "quantity",
+        (F.col("price_at_purchase") * F.col("quantity")).cast("decimal(38,6)").alias("revenue"),
+    )
+
+
+def sales_facts(order_lines: DataFrame, order_headers: DataFrame, listings: DataFrame, as_of) -> DataFrame:
+    """One row per counted order line with both seller attributions and revenue."""
     items = listings.select("item_id", F.col("seller_id").alias("item_seller_id"), "category_id")
-    return (
-        lines.join(headers, "order_id")
-        .join(items, "item_id", "left")
-        .select(
-            "line_id", "order_id", "item_id", "buyer_id", "order_seller_id", "item_seller_id",
-            "category_id", "created_at", "quantity",
-            (F.col("price_at_purchase") * F.col("quantity")).cast("decimal(38,6)").alias("revenue"),
-        )
+    return order_facts(order_lines, order_headers, as_of).join(items, "item_id", "left").select(
+        "line_id", "order_id", "item_id", "buyer_id", "order_seller_id", "item_seller_id",
+        "category_id", "created_at", "quantity", "revenue",
     )
 
 
@@ -68,7 +73,7 @@ def all_sellers(listings: DataFrame, order_headers: DataFrame) -> DataFrame:
     )
 
 
-def _money(c) -> F.Column:
+def _money(c: Column) -> Column:
     return F.coalesce(c.cast("double"), F.lit(0.0))
 
 
@@ -94,14 +99,15 @@ def period_sales(facts: DataFrame, as_of) -> DataFrame:
     )
 
 
+def growth(this: Column, last: Column) -> Column:
+    """(this - last) / last * 100 to 1 decimal; NULL unless `last` is positive."""
+    return F.when(last > 0, round_half_away((this - last) / last * 100, 1))
+
+
 def month_over_month(period: DataFrame) -> DataFrame:
-    """(this - last) / last * 100 to 1 decimal; NULL unless last month had revenue."""
     this, last = F.col("revenue_this_month"), F.col("revenue_last_month")
     return period.select(
-        "seller_id",
-        this.alias("this_month"),
-        last.alias("last_month"),
-        F.when(last > 0, round_half_away((this - last) / last * 100, 1)).alias("month_over_month"),
+        "seller_id", this.alias("this_month"), last.alias("last_month"), growth(this, last).alias("month_over_month")
     )
 
 
@@ -266,26 +272,31 @@ def inventory_turnover(listings: DataFrame) -> DataFrame:
     )
 
 
-def revenue_forecast(sellers: DataFrame, monthly: DataFrame) -> DataFrame:
-    """Least-squares line of monthly revenue on month-start epoch seconds, summed
-    at 30, 60 and 90 days after the last month, each floored at 0, then rounded."""
-    pts = monthly.select("seller_id", F.unix_seconds(F.col("month_start").cast("timestamp")).cast("double").alias("t"), F.col("revenue").alias("y"))
-    fit = pts.groupBy("seller_id").agg(
-        F.count(F.lit(1)).alias("points"),
-        F.regr_slope("y", "t").alias("b"),
-        F.regr_intercept("y", "t").alias("a"),
-        F.max("t").alias("t_last"),
-        F.max_by("y", "t").alias("y_last"),
-    )
-    a, b, tl = F.col("a"), F.col("b"), F.col("t_last")
-    line = sum(
-        (F.greatest(F.lit(0.0), a + b * (tl + F.lit(float(k * SECONDS_PER_30_DAYS)))) for k in (1, 2, 3)),
-        F.lit(0.0),
+def _fit_months(rows: GroupedData, *others: Column) -> DataFrame:
+    """Least-squares line per group through its months (t in epoch seconds, revenue y); NULL t is no month."""
+    return rows.agg(
+        F.count("t").alias("points"), F.regr_slope("y", "t").alias("slope"), F.regr_intercept("y", "t").alias("start"),
+        F.max("t").alias("t_last"), F.max_by("y", "t").alias("y_last"), *others,
     )
-    n = F.coalesce(F.col("points"), F.lit(0)).cast("bigint")
-    forecast = F.when(n >= 2, line).when(n == 1, F.col("y_last")).otherwise(F.lit(0.0))
-    return sellers.join(fit, "seller_id", "left").select(
-        "seller_id", n.alias("points"), round_half_up(forecast).alias("forecast_next_quarter")
+
+
+def _epoch(month: str) -> Column:
+    return F.unix_seconds(F.col(month).cast("timestamp")).cast("double")
+
+
+def _next_quarter() -> Column:
+    """The fitted line at 30, 60 and 90 days after the last month, each floored at 0, summed, then rounded.
+    One month stands for itself; none gives 0."""
+    ahead = [F.col("start") + F.col("slope") * (F.col("t_last") + F.lit(float(k * SECONDS_PER_30_DAYS))) for k in (1, 2, 3)]
+    line = sum((F.greatest(F.lit(0.0), y) for y in ahead), F.lit(0.0))
+    return round_half_up(F.when(F.col("points") >= 2, line).when(F.col("points") == 1, F.col("y_last")).otherwise(F.lit(0.0)))
+
+
+def revenue_forecast(sellers: DataFrame, monthly: DataFrame) -> DataFrame:
+    """Next quarter's revenue of every seller, from the line through their monthly revenue."""
+    points = monthly.select("seller_id", _epoch("month_start").alias("t"), F.col("revenue").alias("y"))
+    return sellers.join(_fit_months(points.groupBy("seller_id")), "seller_id", "left").select(
+        "seller_id", F.coalesce("points", F.lit(0)).cast("bigint").alias("points"), _next_quarter().alias("forecast_next_quarter")
     )
 
 
@@ -313,13 +324,13 @@ def category_revenue_rank(sales_any_seller: DataFrame, as_of) -> DataFrame:
         .agg(F.sum("revenue").alias("revenue"))
     )
     # Exact RANK from counts per revenue band, so a category holding many sellers
-    # is not sorted in a single task.
-    ranked = rank_within(per, ["category_id"], "revenue")
+    # is not sorted in a single task. The ranks read these sums three times: they are stored once.
+    ranked = rank_within(stored(per, "category-revenue"), ["category_id"], "revenue")
     pct = F.when(F.col("group_size") > 1, (F.col("rank") - 1) / (F.col("group_size") - 1)).otherwise(F.lit(0.0))
     return ranked.withColumn("pct_rank", pct.cast("double")).drop("rank", "group_size")
 
 
-def position_label(pct) -> F.Column:
+def position_label(pct: Column) -> Column:
     return (
         F.when(pct >= 0.9, "leading").when(pct >= 0.7, "strong").when(pct >= 0.4, "mid").otherwise("emerging")
     )
@@ -373,14 +384,11 @@ def entitled(accounts: DataFrame, tier: str) -> DataFrame:
 # ---------------------------------------------------------------- reports
 
 def basic_report(listings: DataFrame, order_headers: DataFrame, order_lines: DataFrame, as_of) -> DataFrame:
-    facts = sales_facts(order_lines, order_headers, listings, as_of)
-    period = period_sales(facts, as_of)
-    mom = month_over_month(period).select("seller_id", "month_over_month")
+    period = period_sales(order_facts(order_lines, order_headers, as_of), as_of)
     active = active_listings(listings).select("seller_id", "active_listings")
     return (
         all_sellers(listings, order_headers)
         .join(period, "seller_id", "left")
-        .join(mom, "seller_id", "left")
         .join(active, "seller_id", "left")
         .select(
             "seller_id",
@@ -389,7 +397,7 @@ def basic_report(listings: DataFrame, order_headers: DataFrame, order_lines: Dat
             F.coalesce("orders_this_quarter", F.lit(0)).cast("bigint").alias("orders_this_quarter"),
             F.coalesce("units_total", F.lit(0)).cast("bigint").alias("items_sold_total"),
             F.coalesce("active_listings", F.lit(0)).cast("bigint").alias("active_listings"),
-            "month_over_month",
+            growth(F.col("revenue_this_month"), F.col("revenue_last_month")).alias("month_over_month"),
         )
     )
 
@@ -401,65 +409,90 @@ def _gated_sales(accounts, listings, order_headers, order_lines, tier, as_of):
     return sellers, facts, sales
 
 
+def sales_parts(sales: DataFrame, parts: list[str], as_of) -> DataFrame:
+    """Sums of each seller's sales by every column of `parts` on its own, from one pass over the sales.
+
+    `part` names the column a row is for: order_id, buyer_id, category_id or month_start (the month
+    of sales in the last six months, else NULL); the other columns are NULL there. A NULL value is a
+    group like any other. Each row has its lines, its revenue, the revenue of the last 90 days with
+    `recent_lines`, and whether it sold in the last three months or in the three before.
+    """
+    t = parse_instant(as_of)
+    now, created = ts(t), F.col("created_at")
+    half_year, quarter = ts(add_months(t, -6)), ts(add_months(t, -3))
+    recent = within(created, ts(days_before(t, 90)), now)
+    month = F.when(within(created, half_year, now), F.to_date(F.date_trunc("month", created)))
+    rows = sales.withColumn("month_start", month).select(
+        "seller_id", *parts, "revenue", recent.alias("recent"),
+        within(created, half_year, quarter).alias("earlier"), within(created, quarter, now).alias("later"),
+    )
+    name = F.coalesce(*[F.when(F.grouping(p) == 0, F.lit(p)) for p in parts])
+    return rows.groupingSets([["seller_id", p] for p in parts], "seller_id", *parts).agg(
+        name.alias("part"), F.count(F.lit(1)).alias("lines"), F.sum("revenue").alias("revenue"),
+        F.count_if("recent").alias("recent_lines"), F.sum(F.when(F.col("recent"), F.col("revenue"))).alias("recent_revenue"),
+        F.bool_or("earlier").alias("earlier"), F.bool_or("later").alias("later"),
+    )
+
+
 def pro_report(accounts, listings, order_headers, order_lines, item_views, categories, as_of) -> DataFrame:
     sellers, _, sales = _gated_sales(accounts, listings, order_headers, order_lines, "pro", as_of)
-    gated_listings = listings.join(sellers, "seller_id", "left_semi")
-    conv = conversion(sellers, sales, item_views, gated_listings, as_of)
-    aov = average_order_value(sellers, sales, as_of).select("seller_id", "average_order_value")
-    rbr = repeat_buyer_rate(sales).select("seller_id", "repeat_buyer_rate")
-    top = top_category(sellers, sales, categories, as_of)
-    months = (
-        monthly_revenue(sales, as_of)
-        .groupBy("seller_id")
-        .agg(F.sort_array(F.collect_list(F.struct("month_start", "month", "revenue"))).alias("m"))
-        .select(
-            "seller_id",
-            F.transform("m", lambda x: F.struct(x["month"].alias("month"), x["revenue"].alias("revenue"))).alias(
-                "revenue_by_month"
-            ),
-        )
-    )
+    views = view_counts(item_views, listings.join(sellers, "seller_id", "left_semi"), as_of)
+    part, recent = F.col("part"), F.col("recent_lines") > 0
+    names = categories.select("category_id", "category_name", F.lit(True).alias("named"))
+    # Categories of one name count as one; every other part keeps its sums.
+    parts = sales_parts(sales, ["order_id", "buyer_id", "category_id", "month_start"], as_of).join(
+        names, "category_id", "left").groupBy("seller_id", "part", "named", "category_name", "month_start").agg(
+        F.count(F.lit(1)).alias("groups"), F.count_if(recent).alias("recent_groups"), F.count_if(F.col("lines") > 1).alias("repeated"),
+        F.sum("revenue").alias("revenue"), F.sum("recent_revenue").alias("recent_revenue"),
+    )
+    sold = F.col("recent_revenue")
+    best_first = F.struct(sold.isNull(), -sold, "category_name")
+    month = F.struct("month_start", F.date_format("month_start", "MMM").alias("month"), F.col("revenue").cast("double").alias("revenue"))
+    measures = parts.groupBy("seller_id").agg(
+        F.sum(F.when(part == "order_id", F.col("recent_groups"))).alias("orders"),
+        F.sum(F.when(part == "order_id", sold)).cast("double").alias("recent_revenue"),
+        F.sum(F.when(part == "buyer_id", F.col("groups"))).alias("buyers"),
+        F.sum(F.when(part == "buyer_id", F.col("repeated"))).alias("repeat_buyers"),
+        F.min_by(F.struct("category_name", sold.cast("double").alias("revenue")),
+                 F.when((part == "category_id") & F.col("named") & (F.col("recent_groups") > 0), best_first)).alias("top"),
+        F.sort_array(F.collect_list(F.when((part == "month_start") & F.col("month_start").isNotNull(), month))).alias("months"),
+    )
+    v, o = F.coalesce("views", F.lit(0)).cast("bigint"), F.coalesce("orders", F.lit(0))
     empty = F.array().cast("array<struct<month:string,revenue:double>>")
-    return (
-        conv.join(aov, "seller_id", "left")
-        .join(rbr, "seller_id", "left")
-        .join(top, "seller_id", "left")
-        .join(months, "seller_id", "left")
-        .select(
-            "seller_id",
-            "conversion_rate",
-            F.coalesce("average_order_value", F.lit(0.0)).alias("average_order_value"),
-            F.col("views").alias("views_to_sales"),
-            F.coalesce("repeat_buyer_rate", F.lit(0.0)).alias("repeat_buyer_rate"),
-            "top_category",
-            F.col("revenue").alias("top_category_revenue"),
-            F.coalesce("revenue_by_month", empty).alias("revenue_by_month"),
-        )
+    return sellers.join(views, "seller_id", "left").join(measures, "seller_id", "left").select(
+        "seller_id",
+        F.when(v > 0, round_half_away(o / v * 100, 2)).alias("conversion_rate"),
+        F.when(o > 0, round_half_away(F.coalesce("recent_revenue", F.lit(0.0)) / o, 2)).otherwise(F.lit(0.0)).alias("average_order_value"),
+        v.alias("views_to_sales"),
+        F.coalesce(round_half_away(F.col("repeat_buyers") / F.col("buyers") * 100, 1), F.lit(0.0)).alias("repeat_buyer_rate"),
+        F.col("top.category_name").alias("top_category"),
+        F.col("top.revenue").alias("top_category_revenue"),
+        F.coalesce(F.transform("months", lambda m: F.struct(m["month"].alias("month"), m["revenue"].alias("revenue"))), empty).alias(
+            "revenue_by_month"),
     )
 
 
 def enterprise_report(accounts, listings, order_headers, order_lines, as_of) -> DataFrame:
     sellers, facts, sales = _gated_sales(accounts, listings, order_headers, order_lines, "enterprise", as_of)
     gated_listings = listings.join(sellers, "seller_id", "left_semi")
-    forecast = revenue_forecast(sellers, monthly_revenue(sales, as_of)).select("seller_id", "forecast_next_quarter")
-    ltv = lifetime_value(sales)
-    churn = churn_risk(sales, as_of)
+    buyer, month = F.col("part") == "buyer_id", F.col("part") == "month_start"
+    parts = sales_parts(sales, ["buyer_id", "month_start"], as_of).withColumns(
+        {"t": F.when(month, _epoch("month_start")), "y": F.when(month, F.col("revenue").cast("double"))})
+    left = F.col("earlier") & ~F.coalesce("later", F.lit(False))
+    measures = _fit_months(
+        parts.groupBy("seller_id"), F.count_if(buyer).alias("unique_buyers"),
+        F.sum(F.when(buyer, F.col("revenue"))).cast("double").alias("spent"),
+        F.count_if(buyer & F.col("buyer_id").isNotNull() & left).alias("churn_risk_count"),
+    )
     turnover = inventory_turnover(gated_listings)
     position = competitive_position(sellers, facts, gated_listings, as_of)
-    return (
-        sellers.join(forecast, "seller_id", "left")
-        .join(ltv, "seller_id", "left")
-        .join(churn, "seller_id", "left")
-        .join(turnover, "seller_id", "left")
-        .join(position, "seller_id", "left")
-        .select(
-            "seller_id",
-            F.coalesce("forecast_next_quarter", F.lit(0.0)).alias("forecast_next_quarter"),
-            F.coalesce("customer_lifetime_value", F.lit(0.0)).alias("customer_lifetime_value"),
-            F.coalesce("unique_buyers", F.lit(0)).cast("bigint").alias("unique_buyers"),
-            F.coalesce("churn_risk_count", F.lit(0)).cast("bigint").alias("churn_risk_count"),
-            F.coalesce("inventory_turnover_days", F.lit(0)).cast("bigint").alias("inventory_turnover_days"),
-            F.coalesce("competitive_position", F.lit("emerging")).alias("competitive_position"),
-            F.coalesce("market_share_segment", F.lit(0.0)).alias("market_share_segment"),
-        )
+    return sellers.join(measures, "seller_id", "left").join(turnover, "seller_id", "left").join(position, "seller_id", "left").select(
+        "seller_id",
+        F.coalesce(_next_quarter(), F.lit(0.0)).alias("forecast_next_quarter"),
+        F.coalesce(round_half_away(F.col("spent") / F.col("unique_buyers"), 2), F.lit(0.0)).alias("customer_lifetime_value"),
+        F.coalesce("unique_buyers", F.lit(0)).cast("bigint").alias("unique_buyers"),
+        F.coalesce("churn_risk_count", F.lit(0)).cast("bigint").alias("churn_risk_count"),
+        F.coalesce("inventory_turnover_days", F.lit(0)).cast("bigint").alias("inventory_turnover_days"),
+        F.coalesce("competitive_position", F.lit("emerging")).alias("competitive_position"),
+        F.coalesce("market_share_segment", F.lit(0.0)).alias("market_share_segment"),
     )

@@ -43,9 +43,8 @@ def seller_enterprise_report(spark: SparkSession, root: str, as_of=REPORT_AS_OF)
 
 
 def period_sales(spark: SparkSession, root: str, as_of=REPORT_AS_OF) -> DataFrame:
-    listings, headers, lines = _t(spark, root, "listings", "order_headers", "order_lines")
-    facts = A.sales_facts(lines, headers, listings, as_of)
-    return A.period_sales(facts, as_of).select(
+    headers, lines = _t(spark, root, "order_headers", "order_lines")
+    return A.period_sales(A.order_facts(lines, headers, as_of), as_of).select(
         "seller_id", "revenue_this_quarter", "revenue_this_month", "revenue_last_month",
         "orders_this_quarter", "units_total",
     )
@@ -57,9 +56,8 @@ def active_listings(spark: SparkSession, root: str) -> DataFrame:
 
 
 def month_over_month(spark: SparkSession, root: str, as_of=REPORT_AS_OF) -> DataFrame:
-    listings, headers, lines = _t(spark, root, "listings", "order_headers", "order_lines")
-    facts = A.sales_facts(lines, headers, listings, as_of)
-    return A.month_over_month(A.period_sales(facts, as_of))
+    headers, lines = _t(spark, root, "order_headers", "order_lines")
+    return A.month_over_month(A.period_sales(A.order_facts(lines, headers, as_of), as_of))
 
 
 def _listing_sales(spark, root, as_of):
