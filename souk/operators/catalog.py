@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from souk.functions import json as J
 from souk.operators.ranking import positions, top_per_group
+from souk.session import stored
 from souk.sources import requests as R
 
 
@@ -70,27 +71,31 @@ def item_details(listings: DataFrame, listing_tags: DataFrame, tags: DataFrame,
 def recommend(requests: DataFrame, listings: DataFrame, listing_tags: DataFrame, tags: DataFrame,
               categories: DataFrame, k: int = 10) -> DataFrame:
     """Per request (request_id, category_name, tags array): listings of the category
-    sharing the most requested tags, ranked by match count then item id."""
-    wanted = requests.select(
-        "request_id", "category_name", F.explode(F.array_distinct("tags")).alias("tag_name")
-    )
+    sharing the most requested tags, ranked by match count then item id.
+
+    Requests for the same tags are answered once, and listings with the same category and tags
+    compete as one set that offers its first k items, so popular tags never pair every request
+    with every listing.
+    """
     wanted = (
-        wanted.join(categories, "category_name")
-        .join(tags, "tag_name")
-        .select("request_id", "category_id", "tag_id")
-    )
-    # Links carry their listing's category, so requests join on (tag, category)
-    # and never fan out to listings of other categories.
-    links = listing_tags.join(listings.select("item_id", "category_id"), "item_id")
-    matches = (
-        wanted.join(links, ["tag_id", "category_id"])
-        .groupBy("request_id", "item_id")
-        .agg(F.countDistinct("tag_id").alias("match_count"))
-    )
-    ranked = top_per_group(
-        matches, ["request_id"], [F.col("match_count").desc(), F.col("item_id").asc()], k=k, name="rank"
-    )
-    return ranked.join(listings.select("item_id", "item_name", "price", "image_url"), "item_id").select(
+        requests.select("request_id", "category_name", F.explode(F.array_distinct("tags")).alias("tag_name"))
+        .join(tags, "tag_name").groupBy("request_id", "category_name").agg(F.sort_array(F.collect_set("tag_id")).alias("asked"))
+    )
+    tag_sets = listing_tags.groupBy("item_id").agg(F.sort_array(F.collect_set("tag_id")).alias("tag_set"))
+    items = tag_sets.join(listings.select("item_id", "category_id"), "item_id").filter(F.col("category_id").isNotNull())
+    kind = ["category_id", "tag_set"]
+    offers = stored(top_per_group(items, kind, [F.col("item_id").asc()], k=k), "tag-set-offers")
+
+    question = ["category_name", "asked"]
+    named = categories.select("category_name", "category_id").distinct()
+    asked = wanted.select(*question).distinct().join(named, "category_name").withColumn("tag_id", F.explode("asked"))
+    sets = offers.select(*kind).distinct().withColumn("tag_id", F.explode("tag_set"))
+    shared = asked.join(sets, ["category_id", "tag_id"]).groupBy(*question, *kind).agg(F.count(F.lit(1)).alias("match_count"))
+    answers = top_per_group(
+        shared.join(offers, kind), question, [F.col("match_count").desc(), F.col("item_id").asc()], k=k, name="rank"
+    )
+    shown = answers.join(listings.select("item_id", "item_name", "price", "image_url"), "item_id")
+    return wanted.join(shown, question).select(
         "request_id", F.col("rank").cast("int").alias("rank"), "item_id", "item_name", "price", "image_url",
         F.col("match_count").cast("bigint").alias("match_count"),
     )
