@@ -26,41 +26,37 @@ PROFILE_FIELDS = ["user_name", "email", "biography"]
 PAID_TIERS = ["pro", "enterprise"]
 
 
-def register_accounts(log: DataFrame, accounts: DataFrame) -> DataFrame:
-    req = R.requests(log, "/auth/register", "POST")
+def sign_ups(log: DataFrame) -> DataFrame:
+    """Logged sign-ups with the id of the account they ask for; `reason` tells why one can't be read."""
     v = F.col("v")
-    req = req.select(
-        "request_id", "seq", "ts", "v",
-        J.string(v, "$.email").alias("email"), J.string(v, "$.username").alias("user_name"),
+    email, name = J.string(v, "$.email"), J.string(v, "$.username")
+    filled = ((F.length(email) > 0) & (F.length(name) > 0)).eqNullSafe(F.lit(True))
+    return R.requests(log, "/auth/register", "POST").select(
+        "request_id", "seq", "ts", email.alias("email"), name.alias("user_name"),
+        derived_id("account", F.col("request_id")).alias("user_id"),
+        F.when(~J.is_object(v), "bad_json").when(~filled, "missing").alias("reason"),
     )
+
+
+def register_accounts(log: DataFrame, accounts: DataFrame) -> DataFrame:
+    """Outcome of every sign-up against the stored accounts: the first for a free address wins."""
     existing = accounts.select("email", F.lit(True).alias("_exists")).distinct()
-    req = req.join(existing, "email", "left")
-    pre = (
-        F.when(~J.is_object(v), "bad_json")
-        .when(~((F.length("email") > 0) & (F.length("user_name") > 0)).eqNullSafe(F.lit(True)), "missing")
-        .when(F.col("_exists").isNotNull(), "taken")
-    )
-    req = req.withColumn("_pre", pre)
-    first = (
-        req.filter(F.col("_pre").isNull())
-        .groupBy("email")
-        .agg(F.min("seq").alias("_first"))
-    )
-    out = req.join(first, "email", "left")
+    req = sign_ups(log).join(existing, "email", "left").withColumn(
+        "_pre", F.coalesce("reason", F.when(F.col("_exists").isNotNull(), F.lit("taken"))))
+    first = req.filter(F.col("_pre").isNull()).groupBy("email").agg(F.min("seq").alias("_first"))
     reason = F.coalesce(F.col("_pre"), F.when(F.col("seq") != F.col("_first"), F.lit("taken")))
-    return out.select(
+    return req.join(first, "email", "left").select(
         "request_id", "email", "user_name",
         F.when(reason.isNull(), "created").otherwise("rejected").alias("status"), reason.alias("reason"),
-        F.when(reason.isNull(), derived_id("account", F.col("request_id"))).alias("user_id"),
-        F.col("ts").alias("created_at"),
+        F.when(reason.isNull(), F.col("user_id")).alias("user_id"), F.col("ts").alias("created_at"),
     )
 
 
-def new_accounts(registered: DataFrame) -> DataFrame:
-    """Account rows for created sign-ups: tier free, empty saved list, no credentials."""
-    return registered.filter(F.col("status") == "created").select(
+def new_accounts(accepted: DataFrame) -> DataFrame:
+    """Account rows for accepted sign-ups: tier free, empty saved list, no credentials."""
+    return accepted.select(
         "user_id", "user_name", F.lit(None).cast("string").alias("biography"), "email",
-        F.lit(False).alias("two_factor"), "created_at", F.lit("free").alias("subscription_tier"),
+        F.lit(False).alias("two_factor"), F.col("ts").alias("created_at"), F.lit("free").alias("subscription_tier"),
         F.lit(None).cast("string").alias("billing_customer_id"),
         F.lit(None).cast("string").alias("billing_subscription_id"),
         F.array().cast("array<string>").alias("saved"),
@@ -74,19 +70,24 @@ def _field_change(v: Column, name: str) -> tuple[Column, Column]:
     return is_str | is_null, F.when(is_str, J.string(v, f"$.{name}"))
 
 
-def _edit_profiles(pdf: pd.DataFrame) -> pd.DataFrame:
-    """Walk the edits of accounts that share addresses, in seq order."""
-    stored, now, reviewed, holders, edited = {}, {}, {}, defaultdict(set), set()
+def _walk_accounts(pdf: pd.DataFrame) -> pd.DataFrame:
+    """Walk the sign-ups and edits of accounts that share addresses, in seq order."""
+    before, now, reviewed, holders, touched = {}, {}, {}, defaultdict(set), set()
     rows = pdf.astype(object).where(pdf.notna(), None)
     for r in rows[rows.seq.isna()].itertuples():
-        stored[r.user_id] = {name: getattr(r, name) for name in PROFILE_FIELDS}
-        now[r.user_id], reviewed[r.user_id] = dict(stored[r.user_id]), r.reviewed
+        before[r.user_id] = {name: getattr(r, name) for name in PROFILE_FIELDS}
+        now[r.user_id], reviewed[r.user_id] = dict(before[r.user_id]), r.reviewed
         holders[r.email].add(r.user_id)
     for r in rows[rows.seq.notna()].sort_values("seq").itertuples():
-        mine = now[r.user_id]
-        new = {name: getattr(r, name) for name in r.sets if getattr(r, name) != mine[name]}
         if "email" in r.sets and (r.email is None or holders[r.email] - {r.user_id}):
             continue
+        if r.signs_up:
+            now[r.user_id] = {name: getattr(r, name) for name in PROFILE_FIELDS}
+            holders[r.email].add(r.user_id)
+            touched.add(r.user_id)
+            continue
+        mine = now[r.user_id]
+        new = {name: getattr(r, name) for name in r.sets if getattr(r, name) != mine[name]}
         if "user_name" in new and reviewed[r.user_id]:
             continue
         if "email" in new:
@@ -96,36 +97,73 @@ def _edit_profiles(pdf: pd.DataFrame) -> pd.DataFrame:
             reviewed[r.user_id] = r.reviewed
         if new:
             mine.update(new)
-            edited.add(r.user_id)
-    return pd.DataFrame(
-        [(u, *(now[u][n] for n in PROFILE_FIELDS), sorted(n for n in PROFILE_FIELDS if now[u][n] != stored[u][n]))
-         for u in sorted(edited)], columns=["user_id", *PROFILE_FIELDS, "changed"])
+            touched.add(r.user_id)
 
+    def changed(user):
+        return sorted(n for n in PROFILE_FIELDS if now[user][n] != before[user][n]) if user in before else None
 
-def apply_profile_patches(log: DataFrame, accounts: DataFrame, reviews: DataFrame) -> DataFrame:
-    """Final profile of every account that an accepted edit changed.
+    return pd.DataFrame([(u, *(now[u][n] for n in PROFILE_FIELDS), changed(u)) for u in sorted(touched)],
+                        columns=["user_id", *PROFILE_FIELDS, "changed"])
+
+
+def _without_hopeless(rows: DataFrame) -> DataFrame:
+    """Drop requests for an address that its owner surely keeps, so a popular address gathers no group.
+
+    Owners surely keep an address if they ask for no other: the stored holder, or, for a free
+    address, whoever asks first, unless that request also sets a name and might fail for it.
+    """
+    asks = rows.filter(F.col("email").isNotNull())
+    stored_row = F.col("seq").isNull()
+    wishes = asks.filter(~stored_row).groupBy("user_id").agg(F.min("email").alias("low"), F.max("email").alias("high"))
+    stays = F.coalesce((F.col("low") == F.col("email")) & (F.col("high") == F.col("email")), F.lit(True))
+    sure = stays & (F.col("signs_up") | ~F.array_contains("sets", "user_name"))
+    holder = F.when(stored_row & stays, F.col("user_id"))
+    owners = asks.join(wishes, "user_id", "left").groupBy("email").agg(
+        F.min(holder).alias("_one"), F.max(holder).alias("_other"), F.bool_or(stored_row).alias("_held"),
+        F.min_by(F.when(sure, F.col("user_id")), "seq").alias("_first"),
+    ).select("email", F.coalesce("_one", F.when(~F.col("_held"), F.col("_first"))).alias("_owner"),
+             F.coalesce("_other", F.when(~F.col("_held"), F.col("_first"))).alias("_owner_too"))
+    someone_else = (F.col("_owner") != F.col("user_id")) | (F.col("_owner_too") != F.col("user_id"))
+    return rows.join(owners, "email", "left").filter(stored_row | ~F.coalesce(someone_else, F.lit(False))).select(rows.columns)
+
+
+def replay_profiles(log: DataFrame, accounts: DataFrame, reviews: DataFrame, joining: DataFrame | None = None) -> DataFrame:
+    """Final profile of every account that an accepted edit changed or, if `joining` has readable
+    sign-ups, that one of them created (`changed` is NULL there).
 
     An edit is refused whole if it clears the address, takes one that another account has at that
-    moment, or renames an account whose name stands on reviews. Only accounts that share
-    addresses, by what they have or ask for, depend on each other; each such group is one walk.
+    moment, or renames an account whose name stands on reviews; a sign-up, if another account has
+    its address then. Only accounts that share addresses, by what they have or ask for, depend on
+    each other; each such group is one walk, after requests that can't succeed are dropped.
     """
     req = R.requests(log, "/profile", "PATCH").join(accounts.select("user_id"), "user_id", "left_semi").filter(
         J.is_object(F.col("v")))
     changes = {name: _field_change(F.col("v"), name) for name in PROFILE_FIELDS}
     sets = F.filter(F.array(*[F.when(touch, F.lit(n)) for n, (touch, _) in changes.items()]), lambda x: x.isNotNull())
-    edits = req.select("user_id", "seq", *[value.alias(n) for n, (_, value) in changes.items()], sets.alias("sets"))
+    edits = req.select("user_id", "seq", *[value.alias(n) for n, (_, value) in changes.items()], sets.alias("sets"),
+                       F.lit(False).alias("signs_up"))
+    if joining is not None:
+        edits = edits.unionByName(joining.select(
+            "user_id", "seq", "user_name", "email", F.lit(None).cast("string").alias("biography"),
+            F.array(F.lit("user_name"), F.lit("email")).alias("sets"), F.lit(True).alias("signs_up")))
     asked = edits.select("email").filter(F.col("email").isNotNull()).distinct()
     held = accounts.join(edits.select("user_id").distinct(), "user_id", "left_semi").unionByName(
         accounts.join(asked, "email", "left_semi").select(accounts.columns)).dropDuplicates(["user_id"])
-    held = held.select("user_id", F.lit(None).cast("long").alias("seq"), *PROFILE_FIELDS, F.array().cast("array<string>").alias("sets"))
+    held = held.select("user_id", F.lit(None).cast("long").alias("seq"), *PROFILE_FIELDS,
+                       F.array().cast("array<string>").alias("sets"), F.lit(False).alias("signs_up"))
     names = reviews.select("user_name").distinct().withColumn("_on_review", F.lit(True))
-    rows = stored(held.unionByName(edits).join(names, "user_name", "left").withColumn(
+    rows = stored(_without_hopeless(held.unionByName(edits)).join(names, "user_name", "left").withColumn(
         "reviewed", F.coalesce("_on_review", F.lit(False))).drop("_on_review"), "profile-edits")
     user = F.concat(F.lit("user "), "user_id")
     links = rows.filter(F.col("email").isNotNull()).select(user.alias("a"), F.concat(F.lit("email "), "email").alias("b"))
     grouped = rows.withColumn("node", user).join(components(links), "node", "left").withColumn("root", F.coalesce("root", "node"))
     fields = ", ".join(f"{n} string" for n in PROFILE_FIELDS)
-    return grouped.drop("node").groupBy("root").applyInPandas(_edit_profiles, f"user_id string, {fields}, changed array<string>")
+    return grouped.drop("node").groupBy("root").applyInPandas(_walk_accounts, f"user_id string, {fields}, changed array<string>")
+
+
+def apply_profile_patches(log: DataFrame, accounts: DataFrame, reviews: DataFrame) -> DataFrame:
+    """Final profile of every stored account that an accepted edit changed, as if nobody signed up meanwhile."""
+    return replay_profiles(log, accounts, reviews)
 
 
 def delete_accounts(

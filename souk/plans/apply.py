@@ -42,15 +42,25 @@ def _replace(base: DataFrame, changed: DataFrame, key: str, cols: list[str]) ->
 
 
 def apply_account_changes(spark: SparkSession, root: str, target: str) -> dict[str, str]:
-    """Sign-ups, profile edits, saved lists and subscription changes into a new accounts table."""
+    """Sign-ups, profile edits, saved lists and subscription changes into a new accounts table.
+
+    Sign-ups and edits are judged together in the order they came, so no two accounts get one
+    address; sign-ups that create no account are written next to it with their reason.
+    """
     log, accounts, listings, reviews = _t(spark, root, "api_requests", "accounts", "listings", "reviews")
-    out = _replace(accounts, U.apply_profile_patches(log, accounts, reviews), "user_id", ["user_name", "email", "biography"])
+    asked = U.sign_ups(log)
+    profiles = stored(U.replay_profiles(log, accounts, reviews, asked.filter(F.col("reason").isNull())), "profiles")
+    joined = profiles.filter(F.col("changed").isNull()).select("user_id")
+    out = _replace(accounts, profiles.filter(F.col("changed").isNotNull()), "user_id", ["user_name", "email", "biography"])
     out = _replace(out, U.save_items(log, accounts, listings), "user_id", ["saved"])
     out = _replace(out, U.replay_subscriptions(log, accounts), "user_id",
                    ["subscription_tier", "billing_customer_id", "billing_subscription_id"])
-    created = U.new_accounts(U.register_accounts(log, accounts))
+    created = U.new_accounts(asked.join(joined, "user_id", "left_semi"))
     out = out.unionByName(created.select(*[F.col(f.name).cast(f.dataType) for f in SCHEMAS["accounts"].fields]))
-    return {"accounts": write_table(out, target, "accounts")}
+    refused = asked.join(joined, "user_id", "left_anti").select(
+        "request_id", "seq", "email", "user_name", F.coalesce("reason", F.lit("taken")).alias("reason"))
+    return {"accounts": write_table(out, target, "accounts"),
+            "refused_sign_ups": write_table(refused, target, "refused_sign_ups")}
 
 
 def apply_account_deletions(spark: SparkSession, root: str, target: str) -> dict[str, str]:
