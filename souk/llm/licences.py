@@ -63,6 +63,8 @@ NAMES = {
      for code, name in (("BY", "Attribution"), ("BY-SA", "Attribution-ShareAlike"), ("BY-NC", "Attribution-NonCommercial"),
                         ("BY-ND", "Attribution-NoDerivatives"), ("BY-NC-SA", "Attribution-NonCommercial-ShareAlike"),
                         ("BY-NC-ND", "Attribution-NonCommercial-NoDerivatives"))}
+#: Longest list of known digests, about 100 bytes each, that every executor gets whole; a longer one is joined by shuffling.
+MOST_SENT = 200_000
 SUBJECTS = ["", *(f"This {what} is " for what in ("work", "project", "software", "program", "code", "library", "package", "file"))]
 #: Whole sentences that licences ask for in each file, and the first line of such a notice.
 SENTENCES = [
@@ -126,11 +128,13 @@ def find_licences(docs: DataFrame, known: DataFrame) -> DataFrame:
     Line 0 is the whole text; lines are counted from 1 and left out where the text has but one. NULL and
     wordless texts match nothing. Other columns of `docs` are ignored; repeated rows give repeated results.
     """
-    # Stored, so that Spark knows the size of the list and sends a short one to every executor.
     digests = stored(known.select("licence", "text").filter(canonical(F.col("text")) != "").groupBy(
         digest(F.col("text")).alias("digest")).agg(F.min("licence").alias("licence")), "licence-digests")
+    if digests.count() <= MOST_SENT:
+        digests = F.broadcast(digests)
     lines = F.split("text", "\r?\n")
     parts = F.when(F.size(lines) > 1, F.concat(F.array("text"), lines)).otherwise(F.array("text"))
-    asked = docs.filter(F.col("text").isNotNull()).select("doc_id", F.posexplode(parts).alias("line", "part"))
+    asked = docs.filter(F.col("text").isNotNull()).select("doc_id", F.posexplode(parts).alias("line", "part")).filter(
+        F.col("part").rlike(r"[\p{L}\p{N}]"))  # the many lines without words would all share one digest
     return asked.select("doc_id", "line", digest(F.col("part")).alias("digest")).join(digests, "digest").select(
         "doc_id", "line", "licence", "digest")
