@@ -10,12 +10,13 @@ from support import data_root
 
 
 def test_stages_keep_whole_rows(spark, tokenizers_folder):
-    folder = data_root("sf0.001")
+    folder = data_root("sf0.01")  # has enough toxic labels to calibrate scores with
     docs = prepare(spark).read.parquet(f"{folder}/documents.parquet")
     for name in ("score", "kept", "n_words", "_row"):
         docs = docs.withColumn(name, F.concat(F.lit(f"{name} of "), F.col("doc_id").cast("string")))
     docs = docs.unionByName(docs.filter("doc_id % 5 = 0"))  # repeated rows
-    toxic = {r["doc_id"] for r in spark.read.parquet(f"{folder}/labels.parquet").filter("toxic = 1").collect()}
+    # Only some documents are labelled; the others may be toxic or not.
+    clean = {r["doc_id"] for r in spark.read.parquet(f"{folder}/labels.parquet").filter("toxic = 0").collect()}
     whole = {r["doc_id"]: r for r in docs.collect()}
     kept, previous = docs, set(whole)
     for name, stage in corpus_pipeline.STAGES[:-1]:
@@ -25,7 +26,7 @@ def test_stages_keep_whole_rows(spark, tokenizers_folder):
         ids = {r["doc_id"] for r in rows}
         assert ids and ids <= previous
         if name == "toxicity":
-            assert len(previous - ids - toxic) <= 0.02 * len(whole)
+            assert len((previous - ids) & clean) <= 0.02 * len(clean)
         previous = ids
     assert len(rows) == len(previous) == len({r["text"] for r in rows})
     pieces = corpus_pipeline.STAGES[-1][1](spark, kept, folder)
