@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from souk.llm import packing, quality, queries, simhash
 from souk.session import prepare, stored
 
-
+#: Columns that stages read.
 READ = ("doc_id", "text", "source")
 
 
