@@ -13,6 +13,7 @@ from collections import Counter, defaultdict
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
+from sentencepiece import sentencepiece_model_pb2
 from tokenizers import Tokenizer
 
 from souk.llm import licences, packing, quality, queries, shards, simhash, token_counts, topk, toxicity, unigram, url_filter
@@ -219,6 +220,43 @@ def test_pieces_round_trip_and_are_the_best(docs, tokenizers_folder):
         assert encoder.score[ids].sum() == best[-1]
 
 
+def test_texts_are_cut_where_no_piece_reaches(tokenizers_folder, monkeypatch):
+    encoder, solved = unigram.Unigram((tokenizers_folder / "piece_bpe_32k.model").read_bytes()), []
+    solve = encoder.solve
+    monkeypatch.setattr(encoder, "solve", lambda parts: solved.extend(parts.to_pylist()) or solve(parts))
+    line = "alpha,beta\ngamma,日本語\n"  # made up: a long text without any space
+    ids = np.concatenate(encoder.encode([line * 20_000, "", line]))
+    assert b"".join(encoder.text_of[i] for i in ids[:400]).decode("utf-8", "ignore").startswith(" " + line * 3)
+    assert len(solved) == len(set(solved)) < 20 and max(map(len, solved)) < 20
+
+
+@pytest.mark.parametrize("marker", ["▁", "▁a"])
+def test_best_pieces_of_a_small_model(marker):
+    """Against all segmentations; one model has to spell the marker in bytes."""
+    proto = sentencepiece_model_pb2.ModelProto()
+    scored = {marker: -2.5, "a": -2.0, "b": -3.0, "ab": -4.25, "ba": -4.5, "aba": -6.125, "é": -3.5, "▁b": -5.75, "▁▁": -3.0}
+    for i in range(256):
+        proto.pieces.add(piece=f"<0x{i:02X}>", score=0, type=unigram.BYTE)
+    for piece, score in scored.items():
+        proto.pieces.add(piece=piece, score=score, type=unigram.NORMAL)
+    encoder = unigram.Unigram(proto.SerializeToString())
+    ids = {p: 256 + i for i, p in enumerate(scored)}
+
+    def best(text):
+        found = [(0.0, [])]
+        for end in range(1, len(text) + 1):
+            ways = [(found[a][0] + scored[text[a:end]], found[a][1] + [ids[text[a:end]]]) for a in range(end) if text[a:end] in ids]
+            if text[end - 1] not in ids:
+                ways.append((found[end - 1][0] + min(scored.values()) - unigram.UNKNOWN_PENALTY, found[end - 1][1] + list(text[end - 1].encode())))
+            found.append(max(ways, key=lambda way: way[0]))
+        return found[-1][1]
+
+    rnd = random.Random(5)
+    texts = ["", " "] + ["".join(rnd.choices("aab é日,", k=rnd.randint(1, 12))) for _ in range(300)]
+    for text, got in zip(texts, encoder.encode(texts), strict=True):
+        assert got.tolist() == (best("▁" + text.replace(" ", "▁")) if text else []), text
+
+
 def test_licences(spark):
     mit = (licences.FOLDER / "MIT.txt").read_text("utf-8")
     rows = [(1, mit.upper().replace("<YEAR> <COPYRIGHT HOLDERS>", "2020 Someone").replace("SUBLICENSE", "sub-licence")),
