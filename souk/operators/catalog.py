@@ -68,39 +68,80 @@ def item_details(listings: DataFrame, listing_tags: DataFrame, tags: DataFrame,
     )
 
 
+#: Tag lists up to this length are looked up by their subsets: at most 255 each.
+FEW_TAGS = 8
+
+
 def recommend(requests: DataFrame, listings: DataFrame, listing_tags: DataFrame, tags: DataFrame,
               categories: DataFrame, k: int = 10) -> DataFrame:
     """Per request (request_id, category_name, tags array): listings of the category
     sharing the most requested tags, ranked by match count then item id.
 
     Requests for the same tags are answered once, and listings with the same category and tags
-    compete as one set that offers its first k items, so popular tags never pair every request
-    with every listing.
+    compete as one set that offers its first k items. For every subset of a listing's tags, the
+    first k listings that have all of them are kept; a request looks up the subsets of its own tags.
+    No other listing can be among its first k, so requests never meet all listings of a popular tag.
+    Only where a request or a listing has more than FEW_TAGS tags, shared tags are counted pair by pair.
     """
     wanted = (
         requests.select("request_id", "category_name", F.explode(F.array_distinct("tags")).alias("tag_name"))
         .join(tags, "tag_name").groupBy("request_id", "category_name").agg(F.sort_array(F.collect_set("tag_id")).alias("asked"))
     )
+    wanted = stored(wanted, "wanted-tags")
     tag_sets = listing_tags.groupBy("item_id").agg(F.sort_array(F.collect_set("tag_id")).alias("tag_set"))
     items = tag_sets.join(listings.select("item_id", "category_id"), "item_id").filter(F.col("category_id").isNotNull())
-    kind = ["category_id", "tag_set"]
-    offers = stored(top_per_group(items, kind, [F.col("item_id").asc()], k=k), "tag-set-offers")
+    offers = stored(top_per_group(items, ["category_id", "tag_set"], [F.col("item_id").asc()], k=k), "tag-set-offers")
 
     question = ["category_name", "asked"]
     named = categories.select("category_name", "category_id").distinct()
-    asked = wanted.select(*question).distinct().join(named, "category_name").withColumn("tag_id", F.explode("asked"))
-    sets = offers.select(*kind).distinct().withColumn("tag_id", F.explode("tag_set"))
-    shared = asked.join(sets, ["category_id", "tag_id"]).groupBy(*question, *kind).agg(F.count(F.lit(1)).alias("match_count"))
-    answers = top_per_group(
-        shared.join(offers, kind), question, [F.col("match_count").desc(), F.col("item_id").asc()], k=k, name="rank"
-    )
+    questions = wanted.groupBy(*question).agg(F.min("request_id").alias("asker"))
+    asked = questions.join(named, "category_name").select("asker", "category_id", F.col("asked").alias("tag_set"))
+    few = F.size("tag_set") <= FEW_TAGS
+    found = (
+        _by_subset(asked.filter(few), offers.filter(few), k)
+        .unionByName(_by_shared_tags(asked.filter(~few), offers, k))
+        .unionByName(_by_shared_tags(asked.filter(few), offers.filter(~few), k))
+    )
+    # All of a question's lists meet in one place, where they are unpacked, counted and ranked.
+    matches = (
+        found.repartition("asker").select("asker", "match_count", F.explode("item_ids").alias("item_id"))
+        .groupBy("asker", "item_id").agg(F.max("match_count").alias("match_count"))
+    )
+    answers = top_per_group(matches, ["asker"], [F.col("match_count").desc(), F.col("item_id").asc()], k=k, name="rank")
     shown = answers.join(listings.select("item_id", "item_name", "price", "image_url"), "item_id")
-    return wanted.join(shown, question).select(
+    return wanted.join(questions, question).join(shown, "asker").select(
         "request_id", F.col("rank").cast("int").alias("rank"), "item_id", "item_name", "price", "image_url",
         F.col("match_count").cast("bigint").alias("match_count"),
     )
 
 
+def _by_subset(asked: DataFrame, offers: DataFrame, k: int) -> DataFrame:
+    """Per asker and subset of its tags, the first k items that have all of them."""
+    size = F.size("tag_set")
+    subsets = F.transform(
+        F.sequence(F.lit(1), F.pow(F.lit(2), size).cast("int") - 1),
+        lambda chosen: F.filter(F.col("tag_set"), lambda _, i: F.getbit(chosen, i) == 1),
+    )
+    # The stored offers are few and small files, but each row becomes many here.
+    spread = offers.repartition(int(offers.sparkSession.conf.get("spark.sql.shuffle.partitions")), "item_id")
+    having = top_per_group(
+        spread.select("category_id", "item_id", F.explode(subsets).alias("shared")),
+        ["category_id", "shared"], [F.col("item_id").asc()], k=k,
+    ).groupBy("category_id", "shared").agg(F.collect_list("item_id").alias("item_ids"))
+    return asked.select("asker", "category_id", F.explode(subsets).alias("shared")).join(having, ["category_id", "shared"]).select(
+        "asker", F.size("shared").cast("long").alias("match_count"), "item_ids")
+
+
+def _by_shared_tags(asked: DataFrame, offers: DataFrame, k: int) -> DataFrame:
+    """Each asker's first k items, found by counting the tags it shares with every set of tags on offer."""
+    kind = ["category_id", "tag_set"]
+    sets = offers.select(*kind).distinct().withColumn("tag_id", F.explode("tag_set"))
+    tags = asked.select("asker", "category_id", F.explode("tag_set").alias("tag_id"))
+    shared = tags.join(sets, ["category_id", "tag_id"]).groupBy("asker", *kind).agg(F.count(F.lit(1)).alias("match_count"))
+    best = top_per_group(shared.join(offers, kind), ["asker"], [F.col("match_count").desc(), F.col("item_id").asc()], k=k)
+    return best.select("asker", "match_count", F.array("item_id").alias("item_ids"))
+
+
 def recommendation_requests(log: DataFrame) -> DataFrame:
     """Parsed POST /items/recommendations requests: category name and tag list (exact)."""
     req = R.requests(log, "/items/recommendations", "POST")
