@@ -23,7 +23,7 @@ MARK = "▁"
 NORMAL, UNKNOWN, USER_DEFINED, BYTE = 1, 2, 4, 6
 UNKNOWN_PENALTY = 10.0
 #: Bytes of texts that are encoded together, and rows that are handed on at once.
-TOGETHER, ROWS = 32 << 20, 1000
+TOGETHER, ROWS = 8 << 20, 1000
 #: Bytes of parts that are solved side by side.
 SIDE_BY_SIDE = 1 << 19
 
@@ -102,7 +102,6 @@ class Unigram:
                 self.text_of[i] = piece.replace(MARK, " ").encode()
         self.length = np.ones(len(pieces), "i4")  # bytes that a piece covers
         self.length[list(keys.values())] = list(map(len, keys))
-        self.longest = max(map(len, keys), default=1)
         #: Whether some piece holds the second byte right after the first. A character's bytes stay together.
         self.joined = np.zeros((256, 256), bool)
         self.joined[:, 0x80:0xC0] = True
@@ -126,7 +125,7 @@ class Unigram:
         found, counts, at = [], [np.zeros(1, "i8")], 0
         while at < len(order):
             some = order[at : at + SIDE_BY_SIDE]
-            fit = np.searchsorted(np.arange(1, len(some) + 1) * lengths[some], SIDE_BY_SIDE, "right")
+            fit = np.searchsorted(np.arange(1, len(some) + 1) * (lengths[some] + 2), SIDE_BY_SIDE, "right")
             some = some[: max(fit, 1)]  # parts are padded to the longest
             ids, n = self._viterbi(text, offsets[some], lengths[some])
             found.append(ids)
@@ -141,7 +140,7 @@ class Unigram:
         base, check, value = self.trie.base, self.trie.check, self.trie.value
         width, many = int(lengths[-1]), len(lengths)
         # What lies behind a part's end is never looked back at: paths begin at the end.
-        beyond = width + max(self.longest, 4)
+        beyond = width + 2
         at = np.arange(beyond)[:, None]
         letters = np.where(at < lengths, text[np.minimum(starts + at, len(text) - 1)], 0)
         best = np.full((beyond + 1, many), -np.inf)
@@ -178,7 +177,7 @@ class Unigram:
                     if n <= 4:
                         covered[mine] |= wide[mine] == n
                 more = np.flatnonzero(base[state] > 0)
-                if not len(more):
+                if not len(more) or start + n >= width:
                     break
                 active, state = active[more], state[more]
                 following = base[state] + letters[start + n][rows[active]]
@@ -231,8 +230,8 @@ class Unigram:
         cuts = np.flatnonzero(cut)
         parts = _binary(text, cuts).dictionary_encode()
         solved = self.solve(parts.dictionary).take(parts.indices)
-        places = np.frombuffer(solved.buffers()[1], "i8") // 4
-        return np.frombuffer(solved.buffers()[2], "<i4"), places[np.searchsorted(cuts, ends[1:])]
+        last = np.frombuffer(solved.buffers()[1], "i8")[np.searchsorted(cuts, ends[1:])]
+        return np.frombuffer(solved.buffers()[2], "<i4"), last // 4
 
     def encode(self, texts: list[str]) -> list[np.ndarray]:
         """int32 ids of each text's best pieces."""
